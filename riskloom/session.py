@@ -71,3 +71,13 @@ def _count():
 
 
 _counter = _count()
+
+
+def materialize(df):
+    """Cut lineage: write ``df`` to the shared checkpoint folder and read it back.
+
+    Used before iterative work (several passes over an expensive frame), so
+    that a lost executor costs a re-read, not a recomputation of the plan.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
