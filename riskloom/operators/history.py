@@ -7,8 +7,10 @@ age, and the most used earlier device and location.
 
 The obvious plan, a window partitioned by user, sends each user's whole
 history to one task. One busy account can hold a large share of all rows, so
-instead rows are partitioned by (user, time chunk) and each chunk receives
-what it needs from earlier chunks as extra rows in the same shuffle:
+the histories of busy users (more than ``hot_rows`` rows) are cut into time
+chunks; every other user is a single chunk. Rows are partitioned by (user,
+chunk) and each chunk receives what it needs from earlier chunks as extra
+rows in the same shuffle:
 
 * *carry rows* -- one per (user, chunk) with prefix totals over all earlier
   chunks (row count, amount sum, last time, first time, best mode so far),
@@ -27,7 +29,7 @@ window for one halo chunk to suffice; longer windows use more halo chunks.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -67,7 +69,11 @@ class HistorySpec:
     modes: tuple[str, ...] = ("device_id", "location")
     windows: tuple[int, ...] = (3600, 86400)
     chunk_seconds: int = 86400
-    extra: dict = field(default_factory=dict)
+    # Users with more rows than this are split into time chunks; others keep
+    # their whole history in one window group.
+    hot_rows: int = 10_000
+    # The busy-user list is broadcast only when it has at most this many ids.
+    max_hot_broadcast: int = 200_000
 
     @property
     def halo_chunks(self) -> int:
@@ -98,31 +104,53 @@ def with_history(df: DataFrame, spec: HistorySpec = HistorySpec()) -> DataFrame:
     H = spec.halo_chunks
     unb = Window.unboundedPreceding
 
-    base = (df.withColumn("_t", epoch_seconds(spec.time))
-              .withColumn("_c", F.floor(F.col("_t") / F.lit(C))))
+    timed = df.withColumn("_t", epoch_seconds(spec.time))
+    # Busy users: a small grouped count; the id list is broadcast when its
+    # size is within bounds, else joined with a shuffle.
+    hot = (timed.groupBy(u).agg(F.count(F.lit(1)).alias("_un"))
+                .where(F.col("_un") > spec.hot_rows).select(u, F.lit(True).alias("_hot")))
+    n_hot = hot.count()
+    if n_hot == 0:
+        base = timed.withColumn("_hot", F.lit(False))
+    else:
+        side = F.broadcast(hot) if n_hot <= spec.max_hot_broadcast else hot
+        base = timed.join(side, u, "left").withColumn("_hot", F.coalesce("_hot", F.lit(False)))
+    base = base.withColumn("_c", F.when(F.col("_hot"), F.floor(F.col("_t") / F.lit(C)))
+                           .otherwise(F.lit(0)).cast("long"))
     if spec.amount:
         base = base.withColumn("_a", F.coalesce(F.col(spec.amount), F.lit(0.0)).cast(SUM_TYPE))
 
-    # ---- chunk-level prefixes (small tables, pre-aggregated per chunk) ----
+    # ---- chunk-level prefixes (small tables, one pre-aggregated pass) ----
+    # One grouping-sets aggregation yields the per-(user, chunk) totals and,
+    # for every mode column, the per-(user, chunk, value) counts.
+    sets = [[u, "_c"]] + [[u, "_c", m] for m in spec.modes]
+    group_cols = [u, "_c"] + list(spec.modes)
     aggs = [F.count(F.lit(1)).alias("_n"), F.max("_t").alias("_tmax"),
-            F.min("_t").alias("_tmin")]
+            F.min("_t").alias("_tmin"),
+            F.max(F.struct(F.col("_t"), F.col(k).alias("_k"))).alias("_last")]
     if spec.amount:
         aggs.append(F.sum("_a").alias("_s"))
     if spec.label:
         aggs.append(F.sum(F.when(F.col(spec.label) == 0, 1).otherwise(0)).alias("_nl"))
-    chunks = base.groupBy(u, "_c").agg(*aggs)
+    gid = F.grouping_id(*group_cols).alias("_gid")
+    if spec.modes:
+        stats = base.groupingSets(sets, *group_cols).agg(gid, *aggs)
+        full_mask = (1 << len(spec.modes)) - 1
+        chunks = stats.where(F.col("_gid") == full_mask)
+    else:
+        chunks = base.groupBy(u, "_c").agg(*aggs)
 
     value_carries = []
-    for m in spec.modes:
-        vals = (base.where(F.col(m).isNotNull())
-                    .groupBy(u, "_c", m)
-                    .agg(F.count(F.lit(1)).alias("_n"),
-                         F.max(F.struct(F.col("_t"), F.col(k).alias("_k"))).alias("_last")))
+    for i, m in enumerate(spec.modes):
+        # Only column m is grouped: every other mode column is aggregated away.
+        mask = ((1 << len(spec.modes)) - 1) & ~(1 << (len(spec.modes) - 1 - i))
+        vals = stats.where((F.col("_gid") == mask) & F.col(m).isNotNull()).select(
+            u, "_c", m, "_n", "_last")
         vals = vals.withColumn(
             "_cum", F.sum("_n").over(Window.partitionBy(u, m).orderBy("_c")
                                      .rowsBetween(unb, Window.currentRow)))
         value_carries.append(vals.select(
-            u, "_c", m, (F.col("_cum") - F.col("_n")).alias(f"_w_{m}")))
+            u, "_c", m, (F.col("_cum") - F.col("_n")).alias(f"_w_{m}")).where(f"_w_{m} > 0"))
         # Best (count, first to reach it) at the end of each chunk, as a
         # struct whose minimum is the mode: (-count, time, key, value).
         best = vals.groupBy(u, "_c").agg(F.min(F.struct(
@@ -133,40 +161,44 @@ def with_history(df: DataFrame, spec: HistorySpec = HistorySpec()) -> DataFrame:
     wu = Window.partitionBy(u).orderBy("_c")
     prev = wu.rowsBetween(unb, -1)
     whole = Window.partitionBy(u)
-    carry_cols = [
-        F.col(u), F.col("_c"),
-        F.coalesce(F.sum("_n").over(prev), F.lit(0)).cast("long").alias("_p_rows"),
-        F.max("_tmax").over(prev).alias("_p_last_t"),
-        F.min("_tmin").over(whole).alias("_first_t"),
-        F.sum("_n").over(whole).cast("long").alias("_user_rows"),
-        (F.col("_c") * C - (H + 1) * C).alias("_t"),
-        F.lit("").alias(k),
-        F.lit(KIND_CARRY).alias("_kind"),
-    ]
+    carried = {
+        "p_rows": F.coalesce(F.sum("_n").over(prev), F.lit(0)).cast("long"),
+        "p_last_t": F.max("_tmax").over(prev),
+        "first_t": F.min("_tmin").over(whole),
+        "user_rows": F.sum("_n").over(whole).cast("long"),
+    }
     if spec.amount:
-        carry_cols.append(F.coalesce(F.sum("_s").over(prev),
-                                     F.lit(0).cast(SUM_TYPE)).alias("_p_sum"))
+        carried["p_sum"] = F.coalesce(F.sum("_s").over(prev), F.lit(0).cast(SUM_TYPE))
     if spec.label:
-        carry_cols.append(F.coalesce(F.sum("_nl").over(prev), F.lit(0)).cast("long")
-                          .alias("_p_legit"))
+        carried["p_legit"] = F.coalesce(F.sum("_nl").over(prev), F.lit(0)).cast("long")
     for m in spec.modes:
-        carry_cols.append(F.min(f"_b_{m}").over(prev).alias(f"_best_{m}"))
-    carry = chunks.select(*carry_cols)
-
-    real = base.withColumn("_kind", F.lit(KIND_REAL))
-    parts = [real, carry]
-    for h in range(1, H + 1):
-        halo = (base.where(F.col("_t") >= (F.col("_c") + h) * C - max(spec.windows))
-                    .select(u, (F.col("_c") + h).alias("_c"), "_t", k,
-                            F.lit(KIND_HALO).alias("_kind")))
-        parts.append(halo)
+        carried[f"best_{m}"] = F.min(f"_b_{m}").over(prev)
+    carry = chunks.select(
+        F.col(u), F.col("_c"),
+        F.struct(*[v.alias(n) for n, v in carried.items()]).alias("_carry"),
+        (F.col("_c") * C - (H + 1) * C).alias("_t"),
+        F.lit("").alias(k),
+        F.lit(KIND_CARRY).alias("_kind"))
+
+    # Real rows and their halo copies come from one pass over the input.
+    if H:
+        shifts = F.filter(
+            F.sequence(F.lit(0), F.lit(H)),
+            lambda h: (h == 0) | (F.col("_hot")
+                                  & (F.col("_t") >= (F.col("_c") + h) * C - max(spec.windows))))
+        real = base.withColumn("_h", F.explode(shifts))
+        real = real.withColumns({
+            "_c": F.col("_c") + F.col("_h"),
+            "_kind": F.when(F.col("_h") == 0, F.lit(KIND_REAL)).otherwise(F.lit(KIND_HALO)),
+        }).drop("_h")
+    else:
+        real = base.withColumn("_kind", F.lit(KIND_REAL))
+    rows = real.unionByName(carry, allowMissingColumns=True)
     for vc in value_carries:
-        parts.append(vc.withColumn("_t", F.col("_c") * C - (H + 1) * C)
-                       .withColumn(k, F.lit("")).withColumn("_kind", F.lit(KIND_CARRY)))
-
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p, allowMissingColumns=True)
+        rows = rows.unionByName(
+            vc.withColumn("_t", F.col("_c") * C - (H + 1) * C)
+              .withColumn(k, F.lit("")).withColumn("_kind", F.lit(KIND_CARRY)),
+            allowMissingColumns=True)
     # One hash exchange on (user, chunk) serves every window below.
     rows = rows.repartition(u, "_c")
 
@@ -177,59 +209,56 @@ def with_history(df: DataFrame, spec: HistorySpec = HistorySpec()) -> DataFrame:
     real_i = is_real.cast("long")
     rowlike = (F.col("_kind") >= KIND_HALO).cast("long")
 
+    # Running count of each mode value, seeded by its value-carry row.
+    for m in spec.modes:
+        wm = Window.partitionBy(u, "_c", m).orderBy("_t", k).rowsBetween(unb, Window.currentRow)
+        weight = (F.when(F.col("_kind") == KIND_CARRY, F.coalesce(F.col(f"_w_{m}"), F.lit(0)))
+                  .when(is_real & F.col(m).isNotNull(), F.lit(1)).otherwise(F.lit(0)))
+        rows = rows.withColumn(f"_cnt_{m}", F.sum(weight).over(wm))
+
     cols = {
-        "transaction_frequency": F.max("_p_rows").over(run) + F.sum(real_i).over(run),
-        "user_rows": F.max("_user_rows").over(run),
-        "_prev_t": F.coalesce(F.max(F.when(is_real, F.col("_t"))).over(before),
-                              F.max("_p_last_t").over(run)),
-        "_first": F.max("_first_t").over(run),
+        "_cy": F.max("_carry").over(run),
+        "_rn_local": F.sum(real_i).over(run),
+        "_prev_local": F.max(F.when(is_real, F.col("_t"))).over(before),
         "_before_rows": F.sum(rowlike).over(before),
     }
     if spec.amount:
-        cols["_psum"] = (F.max("_p_sum").over(run)
-                         + F.coalesce(F.sum(F.when(is_real, F.col("_a"))).over(before),
-                                      F.lit(0).cast(SUM_TYPE)))
+        cols["_psum_local"] = F.sum(F.when(is_real, F.col("_a"))).over(before)
     if spec.label:
-        cols["legit_before"] = (F.max("_p_legit").over(run)
-                                + F.coalesce(F.sum(F.when(is_real & (F.col(spec.label) == 0), 1)
-                                                   .otherwise(0)).over(before), F.lit(0)))
+        cols["_legit_local"] = F.sum(F.when(is_real & (F.col(spec.label) == 0), 1)
+                                     .otherwise(0)).over(before)
     for m in spec.modes:
-        cols[f"_bestc_{m}"] = F.max(f"_best_{m}").over(run)
-    rows = rows.withColumns(cols)
-
+        s_m = F.when(is_real & F.col(m).isNotNull(), F.struct(
+            (-F.col(f"_cnt_{m}")).alias("c"), F.col("_t").alias("t"),
+            F.col(k).alias("id"), F.col(m).alias("v")))
+        cols[f"_within_{m}"] = F.min(s_m).over(before)
     Wt = Window.partitionBy(u, "_c").orderBy("_t")
-    vel = {}
     for w in spec.windows:
-        old = F.sum(rowlike).over(Wt.rangeBetween(unb, -w - 1))
-        vel[velocity_name(w)] = (F.col("_before_rows") - F.coalesce(old, F.lit(0))).cast("int")
-    if vel:
-        rows = rows.withColumns(vel)
+        cols[f"_old_{w}"] = F.sum(rowlike).over(Wt.rangeBetween(unb, -w - 1))
+    rows = rows.withColumns(cols).where(is_real)
 
-    for m in spec.modes:
-        wm = Window.partitionBy(u, "_c", m).orderBy("_t", k).rowsBetween(unb, Window.currentRow)
-        weight = (F.when(F.col("_kind") == KIND_CARRY, F.coalesce(F.col(f"_w_{m}"), F.lit(0)))
-                  .when(is_real & F.col(m).isNotNull(), F.lit(1)).otherwise(F.lit(0)))
-        rows = rows.withColumn(f"_cnt_{m}", F.sum(weight).over(wm))
-        rows = rows.withColumn(f"_s_{m}", F.when(is_real & F.col(m).isNotNull(), F.struct(
-            (-F.col(f"_cnt_{m}")).alias("c"), F.col("_t").alias("t"),
-            F.col(k).alias("id"), F.col(m).alias("v"))))
-        rows = rows.withColumn(f"_within_{m}", F.min(f"_s_{m}").over(before))
-
-    rows = rows.where(is_real)
-    rn = F.col("transaction_frequency")
+    rn = F.col("_cy.p_rows") + F.col("_rn_local")
+    prev_t = F.coalesce(F.col("_prev_local"), F.col("_cy.p_last_t"))
     out = {
-        "gap_hours": F.when(F.col("_prev_t").isNull(), F.lit(0.0))
-                      .otherwise((F.col("_t") - F.col("_prev_t")) / F.lit(3600.0)),
-        "account_age_days": (F.col("_t") - F.col("_first")) / F.lit(86400.0),
+        "transaction_frequency": rn,
+        "user_rows": F.col("_cy.user_rows"),
+        "gap_hours": F.when(prev_t.isNull(), F.lit(0.0))
+                      .otherwise((F.col("_t") - prev_t) / F.lit(3600.0)),
+        "account_age_days": (F.col("_t") - F.col("_cy.first_t")) / F.lit(86400.0),
     }
+    for w in spec.windows:
+        out[velocity_name(w)] = (F.col("_before_rows")
+                                 - F.coalesce(F.col(f"_old_{w}"), F.lit(0))).cast("int")
+    if spec.label:
+        out["legit_before"] = F.col("_cy.p_legit") + F.coalesce(F.col("_legit_local"), F.lit(0))
     if spec.amount:
         own = F.coalesce(F.col(spec.amount), F.lit(0.0))
-        past_mean = F.when(rn == 1, own).otherwise(
-            F.col("_psum").cast("double") / (rn - 1).cast("double"))
-        out["past_mean"] = past_mean
+        psum = F.col("_cy.p_sum") + F.coalesce(F.col("_psum_local"), F.lit(0).cast(SUM_TYPE))
+        out["past_mean"] = F.when(rn == 1, own).otherwise(
+            psum.cast("double") / (rn - 1).cast("double"))
     for m in spec.modes:
         most, changed = mode_names(m)
-        best = F.least(F.col(f"_bestc_{m}"), F.col(f"_within_{m}"))
+        best = F.least(F.col(f"_cy.best_{m}"), F.col(f"_within_{m}"))
         out[most] = F.coalesce(best.getField("v"), F.col(m))
     rows = rows.withColumns(out)
     tail = {}

@@ -43,17 +43,20 @@ def build_session(master: str | None = None, app_name: str = "riskloom",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for lineage cuts and intermediate tables.
 
-    On a cluster this is ``spark.checkpoint.dir`` as configured by the
-    operator (a shared file system). Only when it is unset, as in local
+    On a cluster this is ``spark.checkpoint.dir`` as configured for the
+    application (a shared file system). Only when it is unset, as in local
     tests, a fresh private folder is created and registered.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
+        sc.setCheckpointDir(configured)
         return configured
     local = tempfile.mkdtemp(prefix="riskloom-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
+    sc.setCheckpointDir(local)
     return local
 
 
