@@ -161,3 +161,32 @@ SELECT count(*) AS users, sum(f)::BIGINT AS fraud_users, sum(n)::BIGINT AS rows,
        sum(fr)::BIGINT AS fraud_rows,
        100.0 * sum(f) / count(*) AS fraud_user_pct, 100.0 * sum(fr) / sum(n) AS fraud_row_pct
 FROM u"""
+
+
+def legit_baseline_ratios(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Each payment against the user's last five earlier legitimate payments."""
+    from riskloom.operators.baseline import legit_baseline, ratio
+    h = payment_history(spark, data_dir, label=True)
+    b = legit_baseline(h, k)
+    return b.select(
+        "transaction_id", "baseline_rows",
+        ratio(F.col("amount"), F.col("base_amount")).alias("amount_ratio"),
+        ratio(F.col("base_gap_hours"), F.col("gap_hours")).alias("gap_ratio"),
+        ratio(F.col("count_24h").cast("double"), F.col("base_count_24h")).alias("activity_ratio"))
+
+
+LEGIT_BASELINE_RATIOS_SQL = "WITH " + HISTORY_CTE + """,
+q AS (SELECT *, COALESCE(sum(CASE WHEN is_fraud = 0 THEN 1 ELSE 0 END) OVER (
+        PARTITION BY user_id ORDER BY "timestamp", transaction_id
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS lb FROM histx),
+e AS (SELECT user_id, lb + 1 AS r, amount, gap_hours, count_24h FROM q WHERE is_fraud = 0),
+j AS (SELECT q.transaction_id, count(e.r) AS n, avg(e.amount) AS ba, avg(e.gap_hours) AS bg,
+        avg(e.count_24h) AS bc, any_value(q.amount) AS amount, any_value(q.gap_hours) AS gap_hours,
+        any_value(q.count_24h) AS count_24h
+      FROM q LEFT JOIN e ON e.user_id = q.user_id AND e.r BETWEEN q.lb - 4 AND q.lb
+      GROUP BY q.transaction_id)
+SELECT transaction_id, n::INTEGER AS baseline_rows,
+  CASE WHEN ba IS NULL OR ba = 0 THEN NULL ELSE amount / ba END AS amount_ratio,
+  CASE WHEN gap_hours IS NULL OR gap_hours = 0 THEN NULL ELSE bg / gap_hours END AS gap_ratio,
+  CASE WHEN bc IS NULL OR bc = 0 THEN NULL ELSE count_24h / bc END AS activity_ratio
+FROM j"""
