@@ -18,14 +18,17 @@ from riskloom.sources.payments import clean_payments
 from riskloom.vocab import BEHAV26, DEVICES, LOCATIONS, MERCHANTS
 
 
-def behaviour_columns(history: DataFrame, base: int = 1) -> DataFrame:
+def behaviour_columns(history: DataFrame, base: int = 1,
+                      default_missing_time: bool = False) -> DataFrame:
     """Name every BEHAV26 feature on a frame that already has history columns.
 
     ``base`` is the first category code (1 by default; 0 for bundles that
-    were trained on 0-based codes). Null amounts count as 0.
+    were trained on 0-based codes). Null amounts count as 0. With
+    ``default_missing_time`` a missing time gives hour 12, weekday 1, day 15
+    and month 1.
     """
     amount = F.coalesce(F.col("amount"), F.lit(0.0))
-    cal = calendar_columns("timestamp")
+    cal = calendar_columns("timestamp", default_missing=default_missing_time)
     gap = F.col("gap_hours")
     cols = {
         "f_amount": amount,
