@@ -257,3 +257,44 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     out = (conf.join(M.average_precision(scored), "model", "left")
                .join(M.roc_auc(scored), "model", "left"))
     return out.select("model", "precision", "recall", "f1", "average_precision", "roc_auc")
+
+
+COMPARE_MODELS_SQL = "WITH " + CLEAN_PAYMENTS_CTE + """,
+ls AS (
+  SELECT transaction_id, model, CASE WHEN isnan(score) THEN NULL ELSE score END AS score
+  FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id, model
+                                     ORDER BY scored_at DESC, model_version DESC) AS _rk
+        FROM model_scores WHERE model IN ('row', 'sequence')) WHERE _rk = 1
+),
+lw AS (
+  SELECT transaction_id, max(score) FILTER (WHERE model = 'row') AS r,
+         max(score) FILTER (WHERE model = 'sequence') AS s
+  FROM ls GROUP BY transaction_id
+),
+lab AS (SELECT lw.*, clean.is_fraud FROM lw JOIN clean USING (transaction_id)),
+sr AS (
+  SELECT * FROM (
+    SELECT transaction_id, 'row' AS model, r AS score, is_fraud FROM lab
+    UNION ALL SELECT transaction_id, 'sequence', s, is_fraud FROM lab
+    UNION ALL SELECT transaction_id, 'blend', COALESCE(0.4 * r + 0.6 * s, r, s), is_fraud FROM lab
+  ) WHERE score IS NOT NULL
+),""" + CURVE_CTE + """,
+th AS (SELECT * FROM (VALUES ('row', 0.65), ('sequence', 0.50), ('blend', 0.55)) t(model, thr)),
+cm AS (
+  SELECT model,
+    count(*) FILTER (WHERE score >= thr AND is_fraud = 1) AS tp,
+    count(*) FILTER (WHERE score >= thr AND is_fraud <> 1) AS fp,
+    count(*) FILTER (WHERE score < thr AND is_fraud = 1) AS fn
+  FROM sr JOIN th USING (model) GROUP BY model
+),
+cr AS (SELECT model, """ + _ratio_sql("tp", "tp + fp") + """ AS precision,
+         """ + _ratio_sql("tp", "tp + fn") + """ AS recall FROM cm),
+ap AS (SELECT model, COALESCE(sum(""" + _ratio_sql("pos", "P") + """ * precision), 0.0) AS average_precision
+       FROM cvf GROUP BY model),
+au AS (SELECT model, CASE WHEN max(P) = 0 OR max(N) = 0 THEN NULL
+         ELSE sum(pos * (N - fp + 0.5 * neg)) / (max(P)::DOUBLE * max(N)::DOUBLE) END AS roc_auc
+       FROM cvf GROUP BY model)
+SELECT cr.model, precision, recall,
+  """ + _ratio_sql("2 * precision * recall", "precision + recall") + """ AS f1,
+  average_precision, roc_auc
+FROM cr LEFT JOIN ap USING (model) LEFT JOIN au USING (model)"""
