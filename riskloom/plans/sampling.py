@@ -208,3 +208,11 @@ FIRST_USERS_EXPORT_SQL = "WITH " + CLEAN_PAYMENTS_CTE + """
 SELECT transaction_id, user_id, "timestamp", amount, merchant_category, device_id, location, is_fraud
 FROM clean WHERE user_id IN (SELECT DISTINCT user_id FROM clean ORDER BY user_id LIMIT 2000)
 ORDER BY user_id, "timestamp", transaction_id"""
+
+
+def planted_fraud_episodes(spark: SparkSession, data_dir: str, profile: str = "v3",
+                           seed: int = 42) -> DataFrame:
+    """Clean payments with labelled fraud episodes planted on a user share,
+    for testing detectors on cases whose answer is known."""
+    from riskloom.operators.episodes import inject_fraud
+    return inject_fraud(clean_payments(spark, data_dir), profile, seed).select(*PAYMENT_OUT)
