@@ -10,9 +10,9 @@ data and reloads on any executor set.
 Scoring refuses a bundle whose feature list differs from the features
 offered, so a model is never fed columns in the wrong order.
 
-The sequence scorer is a class-weighted logistic regression over the
-flattened, robust-scaled 15-row window. It is a distributed MLlib model, not
-a recurrent network; see the README for the status of recurrent scoring.
+The sequence scorer is an LSTM over the robust-scaled 15-row window
+(:mod:`riskloom.operators.recurrent`), trained data-parallel; a class-weighted
+logistic regression over the flattened window is kept as a lighter option.
 """
 
 from __future__ import annotations
@@ -28,6 +28,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.operators.recurrent import LSTMModel, lstm_score_column
+from riskloom.session import ship_package
+
 ROW_DEFAULTS = {"trees": 300, "depth": 4, "learning_rate": 0.05, "subsample": 0.8,
                 "colsample": 0.8, "seed": 42}
 
@@ -56,7 +59,11 @@ class ModelBundle:
 
 
 def save_bundle(spark: SparkSession, bundle: ModelBundle, path: str) -> None:
-    bundle.model.write().overwrite().save(os.path.join(path, "model"))
+    if isinstance(bundle.model, LSTMModel):
+        spark.createDataFrame([(bundle.model.to_json(),)], "model string").coalesce(1) \
+            .write.mode("overwrite").json(os.path.join(path, "model"))
+    else:
+        bundle.model.write().overwrite().save(os.path.join(path, "model"))
     meta = json.dumps(asdict(bundle.meta))
     spark.createDataFrame([(meta,)], "meta string").coalesce(1).write.mode("overwrite") \
         .json(os.path.join(path, "meta"))
@@ -64,6 +71,9 @@ def save_bundle(spark: SparkSession, bundle: ModelBundle, path: str) -> None:
 
 def load_bundle(spark: SparkSession, path: str) -> ModelBundle:
     meta = BundleMeta(**json.loads(spark.read.json(os.path.join(path, "meta")).first()["meta"]))
+    if meta.params.get("kind") == "lstm":
+        text = spark.read.json(os.path.join(path, "model")).first()["model"]
+        return ModelBundle(meta, LSTMModel.from_json(text))
     loader = GBTClassificationModel if meta.kind == "row" else LogisticRegressionModel
     return ModelBundle(meta, loader.load(os.path.join(path, "model")))
 
@@ -135,6 +145,9 @@ def fit_window_model(train: DataFrame, reg: float = 0.0, seq: str = "seq",
 
 
 def score_windows(model, df: DataFrame, seq: str = "seq", out: str = "score") -> DataFrame:
+    if isinstance(model, LSTMModel):
+        ship_package(df.sparkSession)
+        return df.withColumn(out, lstm_score_column(model.params, model.cfg, F.flatten(seq)))
     flat = df.withColumn("_flat", F.flatten(seq))
     return score_vectors(model, flat, "_flat", out).drop("_flat")
 

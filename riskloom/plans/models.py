@@ -23,13 +23,14 @@ from riskloom.operators.models import (
 )
 from riskloom.operators.models import top_features as importance_table
 from riskloom.operators.ranking import hash_rank
+from riskloom.operators.recurrent import LSTMConfig, LSTMModel, fit_lstm
 from riskloom.operators.scaling import fit_robust, scale_windows
 from riskloom.operators.sequences import sliding_windows
 from riskloom.plans.behaviour import behaviour_features
 from riskloom.plans.ledger import amount_statistics, ledger_row_features
 from riskloom.plans.sampling import class_weights_of, split_by_hash, stratified_split_of, user_split_of
 from riskloom.plans.sequences import downsample, thin_windows
-from riskloom.session import checkpoint_dir, materialize
+from riskloom.session import checkpoint_dir, materialize, ship_package
 from riskloom.sources.ledger import ingest_ledger_rows
 from riskloom.sources.payments import clean_payments
 from riskloom.sources.scores import latest_scores_wide, registry
@@ -169,11 +170,12 @@ def model_bundle_roundtrip(spark: SparkSession, data_dir: str,
 # ------------------------------------------------------------- window model
 
 def train_window_bundle(spark: SparkSession, data_dir: str, version: str = "seq-v2",
-                        out_dir: str | None = None) -> ModelBundle:
-    """Fit the window scorer: thinned windows of training users, legitimate
+                        out_dir: str | None = None, kind: str = "lstm") -> ModelBundle:
+    """Fit the sequence scorer: thinned windows of training users, legitimate
     windows capped at three per fraud window, robust scaling fitted on the
     training users' windows, balanced class weights; threshold by best F1
-    on the test users' windows."""
+    on the test users' windows. ``kind`` is "lstm" (the light recurrent
+    preset: LSTM 32, dense 16, 25 rounds) or "logistic"."""
     reg = registry_row(spark, data_dir, version)
     base = int(reg["code_base"]) if reg is not None and reg["code_base"] is not None else 1
     clean = clean_payments(spark, data_dir)
@@ -190,13 +192,19 @@ def train_window_bundle(spark: SparkSession, data_dir: str, version: str = "seq-
     wts = {k: total / (2.0 * v) for k, v in sizes.items()}
     weight = F.when(F.col("is_fraud") == 1, F.lit(wts.get(1, 1.0))).otherwise(F.lit(wts.get(0, 1.0)))
     train = train.withColumn("seq", scale_windows(F.col("seq"), stats)).withColumn("weight", weight)
-    model = fit_window_model(train, reg=0.01)
+    if kind == "lstm":
+        ship_package(spark)
+        cfg = LSTMConfig(features=WIDTH, steps=SEQUENCE_LENGTH, hidden=32, dense=16)
+        params, losses = fit_lstm(train, cfg, rounds=25, partitions=8)
+        model = LSTMModel(params, cfg)
+    else:
+        model = fit_window_model(train, reg=0.01)
     test = w.where(F.col("split") == "test").withColumn("seq", scale_windows(F.col("seq"), stats))
     scored = score_windows(model, test).select(F.lit("sequence").alias("model"), "score",
                                                "is_fraud")
     best = M.best_f1_threshold(scored).first()
     meta = BundleMeta("sequence", list(BEHAV26), float(best["threshold"]), base, stats,
-                      {"length": SEQUENCE_LENGTH, "kind": "window-logistic"},
+                      {"length": SEQUENCE_LENGTH, "kind": kind},
                       {"precision": best["precision"], "recall": best["recall"], "f1": best["f1"]},
                       version)
     bundle = ModelBundle(meta, model)

@@ -84,3 +84,26 @@ def materialize(df):
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``riskloom`` importable by Python workers (like ``--py-files``).
+
+    Needed only by the stages that run Python in tasks (the LSTM and the
+    streaming state function) when the package is not installed on the
+    executors. The archive is written once per application under the
+    checkpoint folder and added with ``addPyFile``.
+    """
+    import shutil
+
+    sc = spark.sparkContext
+    if getattr(sc, "_riskloom_shipped", False):
+        return
+    import riskloom
+    pkg = os.path.dirname(os.path.abspath(riskloom.__file__))
+    folder = scratch_path(spark, "python-package")
+    os.makedirs(folder, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(folder, "riskloom"), "zip",
+                                  root_dir=os.path.dirname(pkg), base_dir="riskloom")
+    sc.addPyFile(archive)
+    sc._riskloom_shipped = True
