@@ -129,17 +129,13 @@ def class_weights_of(train: DataFrame, mult: float = 1.0, balanced: bool = False
     or N / (2 x class size) when balanced. One row per class present."""
     counts = train.groupBy(F.col("is_fraud").cast("int").alias("is_fraud")).agg(
         F.count(F.lit(1)).alias("rows"))
-    tot = counts.agg(
-        F.sum("rows").alias("N"),
-        F.coalesce(F.sum(F.when(F.col("is_fraud") == 0, F.col("rows"))), F.lit(0)).alias("N0"),
-        F.coalesce(F.sum(F.when(F.col("is_fraud") == 1, F.col("rows"))), F.lit(0)).alias("N1"))
-    j = counts.join(F.broadcast(tot), how="inner")
+    sizes = {r["is_fraud"]: r["rows"] for r in counts.collect()}
+    n, n0, n1 = sum(sizes.values()), sizes.get(0, 0), sizes.get(1, 0)
     if balanced:
-        w = F.col("N") / (2.0 * F.col("rows"))
+        w = F.lit(float(n)) / (2.0 * F.col("rows"))
     else:
-        w = F.when(F.col("is_fraud") == 1,
-                   F.lit(mult) * F.col("N0") / F.greatest(F.col("N1"), F.lit(1))).otherwise(1.0)
-    return j.select("is_fraud", "rows", w.cast("double").alias("weight"))
+        w = F.when(F.col("is_fraud") == 1, F.lit(mult * n0 / max(n1, 1))).otherwise(1.0)
+    return counts.select("is_fraud", "rows", w.cast("double").alias("weight"))
 
 
 def class_weights(spark: SparkSession, data_dir: str, mult: float = 1.0,

@@ -24,16 +24,21 @@ LEDGER_COLUMNS = [
 ROW_INDEX_BITS = 40
 
 
+MAX_BROADCAST_FILES = 100_000
+
+
 def with_row_id(df: DataFrame) -> DataFrame:
     """Attach a stable row id from (file ordinal, row index within the file).
 
-    The file list is tiny (one row per input file), so it is broadcast.
+    The file table has one row per input file; it is broadcast when the
+    driver's file listing shows at most ``MAX_BROADCAST_FILES`` files.
     """
     located = df.select("*", F.col("_metadata.file_path").alias("_file"),
                         F.col("_metadata.row_index").alias("_row_index"))
     files = located.select("_file").distinct()
     files = files.withColumn("_file_no", F.row_number().over(Window.orderBy("_file")) - 1)
-    joined = located.join(F.broadcast(files), "_file")
+    small = len(df.inputFiles()) <= MAX_BROADCAST_FILES
+    joined = located.join(F.broadcast(files) if small else files, "_file")
     rid = F.shiftleft(F.col("_file_no").cast("long"), ROW_INDEX_BITS) + F.col("_row_index")
     return joined.withColumn("row_id", rid).drop("_file", "_file_no", "_row_index")
 

@@ -58,8 +58,8 @@ def test_hash_rank_matches_a_sort_and_ignores_partitioning(spark):
     labels = [random.Random(i).choice([0, 0, 1]) for i in range(500)]
     df = spark.createDataFrame(list(zip(keys, labels)), "k string, y int")
     hashes = {r.k: r.h for r in df.select("k", seeded_hash(42, "k").alias("h")).collect()}
-    for parts, per_bucket in ((1, 1000), (7, 37)):
-        ranked = hash_rank(df.repartition(parts), "k", 42, by="y", rows_per_bucket=per_bucket)
+    for parts, buckets in ((1, 1), (7, 64), (3, 65536)):
+        ranked = hash_rank(df.repartition(parts), "k", 42, by="y", buckets=buckets)
         got = {r.k: r._rank for r in ranked.collect()}
         for y in (0, 1):
             members = sorted((k for k, lab in zip(keys, labels) if lab == y),
