@@ -41,14 +41,16 @@ def quarantine(raw: DataFrame) -> DataFrame:
 def latest_versions(valid: DataFrame) -> DataFrame:
     """One row per transaction_id: the version with the latest ingested_at.
 
-    Uses a grouped ``max_by`` so Spark pre-aggregates on the map side before
-    the shuffle on transaction_id; equal (transaction_id, ingested_at) rows
-    are copies, so any of them may win a tie.
+    A grouped ``max_by`` per column, so Spark pre-aggregates on the map side
+    before the shuffle on transaction_id, and columns a job never uses are
+    pruned from the scan. Rows equal in (transaction_id, ingested_at) are
+    copies of one delivery, so every column comes from the same version.
     """
-    others = [c for c in PAYMENT_COLUMNS if c != "transaction_id"]
+    others = [c for c in PAYMENT_COLUMNS if c not in ("transaction_id", "ingested_at")]
     picked = valid.groupBy("transaction_id").agg(
-        F.max_by(F.struct(*others), F.col("ingested_at")).alias("_v"))
-    return picked.select("transaction_id", *[F.col(f"_v.{c}").alias(c) for c in others])
+        *[F.max_by(F.col(c), F.col("ingested_at")).alias(c) for c in others],
+        F.max("ingested_at").alias("ingested_at"))
+    return picked.select(*PAYMENT_COLUMNS)
 
 
 def clean_payments_from(raw: DataFrame) -> DataFrame:
