@@ -91,8 +91,8 @@ def ship_package(spark: SparkSession) -> None:
 
     Needed only by the stages that run Python in tasks (the LSTM and the
     streaming state function) when the package is not installed on the
-    executors. The archive is written once per application under the
-    checkpoint folder and added with ``addPyFile``.
+    executors. The archive is built once per application on the driver and
+    handed to ``addPyFile``, which serves it to every executor.
     """
     import shutil
 
@@ -101,8 +101,7 @@ def ship_package(spark: SparkSession) -> None:
         return
     import riskloom
     pkg = os.path.dirname(os.path.abspath(riskloom.__file__))
-    folder = scratch_path(spark, "python-package")
-    os.makedirs(folder, exist_ok=True)
+    folder = tempfile.mkdtemp(prefix="riskloom-package-")
     archive = shutil.make_archive(os.path.join(folder, "riskloom"), "zip",
                                   root_dir=os.path.dirname(pkg), base_dir="riskloom")
     sc.addPyFile(archive)
