@@ -202,11 +202,17 @@ def train_window_bundle(spark: SparkSession, data_dir: str, version: str = "seq-
     test = w.where(F.col("split") == "test").withColumn("seq", scale_windows(F.col("seq"), stats))
     scored = score_windows(model, test).select(F.lit("sequence").alias("model"), "score",
                                                "is_fraud")
+    scored = materialize(scored)
     best = M.best_f1_threshold(scored).first()
+    counts = scored.agg(F.count(F.lit(1)).alias("n"),
+                        F.count_if(F.col("is_fraud") == 1).alias("p")).first()
+    metrics = {"threshold": best["threshold"], "test_rows": counts["n"],
+               "test_positives": counts["p"], "precision": best["precision"],
+               "recall": best["recall"], "f1": best["f1"],
+               "average_precision": M.average_precision(scored).first()["average_precision"],
+               "roc_auc": M.roc_auc(scored).first()["roc_auc"]}
     meta = BundleMeta("sequence", list(BEHAV26), float(best["threshold"]), base, stats,
-                      {"length": SEQUENCE_LENGTH, "kind": kind},
-                      {"precision": best["precision"], "recall": best["recall"], "f1": best["f1"]},
-                      version)
+                      {"length": SEQUENCE_LENGTH, "kind": kind}, metrics, version)
     bundle = ModelBundle(meta, model)
     save_bundle(spark, bundle, out_dir or artifact_path(spark, data_dir, "window-bundle"))
     return bundle
@@ -219,6 +225,19 @@ def window_bundle(spark: SparkSession, data_dir: str, bundle_dir: str | None = N
     return train_window_bundle(spark, data_dir, out_dir=path)
 
 
+def sequence_model_training(spark: SparkSession, data_dir: str,
+                            out_dir: str | None = None) -> DataFrame:
+    """Train the sequence scorer and report its metrics on the test users' windows."""
+    path = out_dir or artifact_path(spark, data_dir, "window-bundle")
+    bundle = load_bundle(spark, path) if bundle_exists(spark, path) else \
+        train_window_bundle(spark, data_dir, out_dir=path)
+    m = bundle.meta.metrics or {}
+    return spark.createDataFrame(
+        [tuple(m.get(c) for c in METRIC_COLUMNS)],
+        "threshold double, test_rows bigint, test_positives bigint, precision double, "
+        "recall double, f1 double, average_precision double, roc_auc double")
+
+
 def window_scores(bundle: ModelBundle, feats: DataFrame) -> DataFrame:
     """Score the 15-row window ending at every row of a BEHAV26 frame."""
     bundle.check_features(list(BEHAV26))
