@@ -52,3 +52,13 @@ def test_stacker_learns_the_informative_score(spark):
     m = fit_stacker(df, ["row_score", "seq_score"])
     w = m.coefficients.toArray()
     assert w[0] > 1.0 and abs(w[1]) < w[0]
+
+
+def test_sequence_training_report(spark, data_root, scratch):
+    from riskloom.plans.models import sequence_model_training
+    folder = os.path.join(data_root, "sf0.001")
+    row = sequence_model_training(spark, folder, out_dir=os.path.join(scratch, "seq")).first()
+    assert row.test_rows > 0 and 0 <= row.test_positives <= row.test_rows
+    for name in ("threshold", "precision", "recall", "f1", "average_precision"):
+        value = getattr(row, name)
+        assert value is None or 0.0 <= value <= 1.0
