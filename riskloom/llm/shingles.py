@@ -32,8 +32,8 @@ def seeded(n: int, seed: int) -> np.ndarray:
 
 _BYTE = seeded(256, 1)
 _BYTE[65:91] = _BYTE[97:123]
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+SPACES = np.zeros(256, bool)
+SPACES[[9, 10, 11, 12, 13, 32]] = True
 
 
 def _powers(n: int, base: int = 0x9E3779B97F4A7C15) -> np.ndarray:
@@ -60,10 +60,13 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES
         row = end
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray
+def word_hashes(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = SPACES
                 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hash each word of a slice: ``(hashes, first byte, end byte, first word of each text)``."""
-    inside = ~_SPACE[data]
+    """Hash each word of a slice: ``(hashes, first byte, end byte, first word of each text)``.
+
+    ``breaks`` marks the byte values that separate words.
+    """
+    inside = ~breaks[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
     before = np.concatenate([[False], inside[:-1]]) if len(data) else inside
