@@ -135,6 +135,19 @@ def without_lines(text: Column, removed: Column) -> Column:
     return F.when(removed.isNull(), text).otherwise(rest)
 
 
+def shorten_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` without repeated lines; documents left without any text go.
+
+    ``n_chars``, if there is such a column, follows the new text.
+    """
+    found = drop_repeated_lines(docs)
+    shorter = found.select("doc.*", without_lines(F.col("doc.text"), F.col("removed")).alias("shorter_text"))
+    rest = shorter.withColumn("text", F.col("shorter_text")).where(F.trim("text") != "")
+    if "n_chars" in docs.columns:
+        rest = rest.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return rest.select(*docs.columns)
+
+
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without repeated lines, and how many lines went."""
     found = drop_repeated_lines(read_text_table(spark, data_dir, "documents"))

@@ -103,8 +103,8 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns one
     row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (smallest
-    ``doc_id`` reachable over links) and ``kept`` (whether the row is that
-    document). Equal sets count as one node, so thousands of exact copies add no
+    ``doc_id`` reachable over links), ``kept`` (whether the row is that
+    document) and ``text_key`` (a hash of the text). Equal sets count as one node, so thousands of exact copies add no
     work. Texts that are null or hold no words link with nothing. A row without an
     id links with nothing either: its ``component_id`` is null and it is kept.
     """
@@ -134,8 +134,23 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
               .select("set_id", F.coalesce("lowest", "first_id").alias("group_id")))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("group_id", "doc_id"))
     return (rows.join(groups, "set_id", "left")
-            .select("doc_id", "n_shingles", component.alias("component_id"))
-            .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
+            .select("doc_id", "n_shingles", component.alias("component_id"), "text_key")
+            .select("doc_id", "n_shingles", "component_id",
+                    F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"),
+                    "text_key"))
+
+
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """One document of each group of near copies, with all its columns.
+
+    Repeated rows of equal id and text count as one document.
+    """
+    kept = (near_duplicates(docs).where("kept")
+            .select(F.struct("doc_id", "text_key").alias("key")).distinct())
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_key"))
+    return (docs.select(F.struct("*").alias("doc"), key.alias("key"))
+            .join(kept, F.col("key").eqNullSafe(kept["key"]), "left_semi")
+            .dropDuplicates(["key"]).select("doc.*"))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,30 +28,31 @@ _BREAKS = np.ones(256, bool)
 _BREAKS[128:] = False
 for _first, _last in (b"09", b"AZ", b"az"):
     _BREAKS[_first:_last + 1] = False
-_CLASSES = [np.isin(np.arange(256), list(chars)) for chars in (
-    b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b"\n", b" ",
-    b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~")]
+# Bytes counted together: capitals, digits, and every other ASCII character by itself.
+_SIGNS = np.arange(256)
+_SIGNS[65:91] = 65
+_SIGNS[48:58] = 48
+_SIGNS[97:123] = _SIGNS[128:] = 97
 
 
 def text_features(texts: pa.Array) -> Iterator[np.ndarray]:
     """Feature numbers of each text: its distinct words, and how it is written.
 
-    The latter are coarse levels of the share of capitals, digits, line breaks,
-    blanks and punctuation, and of distinct words among all words.
+    The latter are coarse levels of the share of capitals, of digits and of each sign
+    among all characters, and of distinct words among all words.
     """
     top = np.uint64(64 - FEATURE_BITS)
     for _, data, offsets in text_slices(texts):
         hashes, _, _, first = word_hashes(data, offsets, _BREAKS)
         words = (hashes >> top).astype(np.int32)
-        sizes = np.maximum(np.diff(offsets), 1)
-        shares = [np.diff(np.concatenate([[0], np.cumsum(member[data], dtype=np.int64)])[offsets])
-                  / sizes for member in _CLASSES]
+        signs = _SIGNS[data]
         for i, (a, b) in enumerate(zip(first[:-1], first[1:])):
             distinct = np.unique(words[a:b])
-            levels = [len(distinct) / max(b - a, 1) * 10, np.log2(b - a + 1)]
-            levels += [np.log2(s[i] * 1000 + 1) for s in shares]
-            codes = np.arange(len(levels)) * 64 + np.array(levels, int) + 1
-            style = (mix(codes.astype(np.uint64)) >> top).astype(np.int32)
+            shares = np.bincount(signs[offsets[i]:offsets[i + 1]], minlength=128)[:128]
+            levels = np.log2(shares * 1000 / max(shares.sum(), 1) + 1)
+            levels[97] = len(distinct) / max(b - a, 1) * 10
+            codes = np.arange(128) * 64 + levels.astype(int) + 1
+            style = (mix(codes[levels > 0].astype(np.uint64)) >> top).astype(np.int32)
             yield np.union1d(distinct, style)
 
 
@@ -68,7 +69,7 @@ class OrdinalModel:
 
 
 def fit_ordinal(features: list[np.ndarray], grades: np.ndarray, n_grades: int = 3,
-                epochs: int = 30, rate: float = 0.05, decay: float = 1e-6,
+                epochs: int = 30, rate: float = 0.05, decay: float = 1e-4,
                 min_rows: int = 5, seed: int = 0) -> OrdinalModel:
     """Fit by mini-batch Adam; features in fewer than ``min_rows`` rows get no weight.
 
