@@ -23,7 +23,7 @@ from riskloom.llm.stored import in_arrow, read_text_table, stored
 
 MATCH_BYTES = 50
 KEY_BYTES = 16
-BUCKET_BYTES = 12_000_000
+BUCKET_BYTES = 8_000_000
 _LAST_ID = 2**63 - 1
 _RUN = np.dtype([("key", "<u8"), ("run", "<u8"), ("doc_id", "<i8"), ("text_key", "<i8"),
                  ("start", "<i4"), ("n", "<i4")])
@@ -147,7 +147,7 @@ def shared_prefixes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarr
         rank = rank * 257 + padded[i:i + n]
     depth = 7
     while True:
-        order = np.argsort(rank, kind="stable")
+        order = np.argsort(rank)
         new = np.append(False, rank[order][1:] != rank[order][:-1])
         if depth >= length or new[1:].all():
             break
@@ -156,15 +156,16 @@ def shared_prefixes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarr
         rank = place * (n + 2)
         rank[:max(n - depth, 0)] += place[depth:]
         depth *= 2
-    before = text[order - 1]
+    before = text[order - 1].astype(np.int16)
     # An occurrence of a character in the transform leads to the suffix that starts with it.
-    following = np.argsort(before, kind="stable")
-    block = np.append(True, np.diff(before[following]) != 0)
-    begins = np.zeros(n, bool)
-    begins[:1] = True
-    for _ in range(length):
-        interval = np.cumsum(begins)[following]
-        begins = block | np.append(True, interval[1:] != interval[:-1])
+    following = np.argsort(before, kind="stable").astype(np.int32)
+    begins = np.append(True, np.diff(before[following]) != 0)
+    open_ = np.flatnonzero(~begins).astype(np.int32)
+    for _ in range(length - 1):
+        interval = np.cumsum(begins, dtype=np.int32)
+        ends = interval[following[open_]] != interval[following[open_ - 1]]
+        begins[open_[ends]] = True
+        open_ = open_[~ends]
     return order[1:], begins[1:]
 
 
