@@ -25,8 +25,8 @@ MATCH_BYTES = 50
 KEY_BYTES = 16
 BUCKET_BYTES = 8_000_000
 _LAST_ID = 2**63 - 1
-_RUN = np.dtype([("key", "<u8"), ("run", "<u8"), ("doc_id", "<i8"), ("text_key", "<i8"),
-                 ("start", "<i4"), ("n", "<i4")])
+_RUN = np.dtype([("key", "<u8"), ("run", "<u4"), ("doc_id", "<i8"), ("text_key", "<i4"),
+                 ("start", "<i4"), ("n", "<u1")])
 
 
 def _windows(data: np.ndarray) -> np.ndarray:
@@ -74,7 +74,7 @@ def passage_runs(data: np.ndarray, offsets: np.ndarray, length: int = MATCH_BYTE
 
 def _keyed(docs: DataFrame, *columns) -> DataFrame:
     return docs.select(F.coalesce("doc_id", F.lit(_LAST_ID)).alias("doc_id"),
-                       F.xxhash64("text").alias("text_key"), "text", *columns)
+                       F.hash("text").alias("text_key"), "text", *columns)
 
 
 def _send_runs(buckets: int, length: int):
@@ -85,7 +85,7 @@ def _send_runs(buckets: int, length: int):
                 keys, told, starts, n = passage_runs(data, offsets, length)
                 text = np.searchsorted(offsets, starts, "right") - 1
                 runs = np.empty(len(keys), _RUN)
-                for name, values in zip(_RUN.names, (keys, told, ids[row + text], text_keys[row + text],
+                for name, values in zip(_RUN.names, (keys, told & np.uint64(2**32 - 1), ids[row + text], text_keys[row + text],
                                                      starts - offsets[text], n)):
                     runs[name] = values
                 bucket = (mix(keys) % np.uint64(buckets)).astype(np.int64)
@@ -132,7 +132,7 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = runs[whole | partly]
         yield pa.RecordBatch.from_arrays(
             [pa.array(kept["doc_id"]), pa.array(kept["text_key"]), pa.array(kept["start"]),
-             pa.array(kept["n"]), pa.array(kept["key"].view(np.int64)), pa.array(whole[whole | partly])],
+             pa.array(kept["n"].astype(np.int32)), pa.array(kept["key"].view(np.int64)), pa.array(whole[whole | partly])],
             ["doc_id", "text_key", "start", "n", "key", "whole"])
 
 
@@ -232,7 +232,7 @@ def remove_repeats(docs: DataFrame, length: int = MATCH_BYTES) -> DataFrame:
     buckets = 1 + 2 * total // BUCKET_BYTES
     sent = in_arrow(keyed, _send_runs(buckets, length), "bucket long, runs binary")
     runs = stored(in_arrow(sent.repartition(buckets, "bucket").sortWithinPartitions("bucket"), _settle,
-                           "doc_id long, text_key long, start int, n int, key long, whole boolean"), "runs")
+                           "doc_id long, text_key int, start int, n int, key long, whole boolean"), "runs")
     document = ["doc_id", "text_key"]
     wanted = (runs.where("NOT whole").groupBy(*document)
               .agg(F.collect_set(F.struct("key", "start", "n")).alias("runs")))
@@ -242,7 +242,7 @@ def remove_repeats(docs: DataFrame, length: int = MATCH_BYTES) -> DataFrame:
                 .select(F.pmod(F.xxhash64("key"), F.lit(buckets)).alias("bucket"), *document, "start", "n",
                         F.substring("data", F.col("start") + 1, F.col("n") + length - 1).alias("passage")))
     partly = in_arrow(passages.repartition(buckets, "bucket").sortWithinPartitions("bucket"),
-                      _overlaps(length), "doc_id long, text_key long, start int, n int")
+                      _overlaps(length), "doc_id long, text_key int, start int, n int")
     marks = stored(runs.where("whole").select(*document, "start", "n").unionByName(partly)
                    .groupBy(*document).agg(F.collect_list("start").alias("starts"),
                                            F.collect_list("n").alias("ns")), "marks")

@@ -15,6 +15,8 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the text or vector tables with its declared schema."""
@@ -25,11 +27,17 @@ def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Write ``df`` below the shared checkpoint folder and read it back.
 
     Later steps then start from files that every executor can read, so a lost
-    executor costs a re-read and expensive columns are computed once.
+    executor costs a re-read and expensive columns are computed once. The write's own
+    shuffle files are removed when it ends.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.parquet(path, **options)
+    before = spark.conf.get(_CLEANUP)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path, **options)
+    finally:
+        spark.conf.set(_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
