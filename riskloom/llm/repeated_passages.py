@@ -24,6 +24,7 @@ from riskloom.llm.stored import in_arrow, read_text_table, stored
 MATCH_BYTES = 50
 KEY_BYTES = 16
 BUCKET_BYTES = 8_000_000
+TRANSFORMS_PER_BUCKET = 4  # a transform that fits a processor's cache is built faster
 _LAST_ID = 2**63 - 1
 _RUN = np.dtype([("key", "<u8"), ("run", "<u4"), ("doc_id", "<i8"), ("text_key", "<i4"),
                  ("start", "<i4"), ("n", "<u1")])
@@ -239,7 +240,7 @@ def remove_repeats(docs: DataFrame, length: int = MATCH_BYTES) -> DataFrame:
     data = F.encode("text", "UTF-8")
     passages = (keyed.withColumn("data", data).join(wanted, document).dropDuplicates(document)
                 .select(*document, "data", F.inline("runs"))
-                .select(F.pmod(F.xxhash64("key"), F.lit(buckets)).alias("bucket"), *document, "start", "n",
+                .select(F.pmod(F.xxhash64("key"), F.lit(buckets * TRANSFORMS_PER_BUCKET)).alias("bucket"), *document, "start", "n",
                         F.substring("data", F.col("start") + 1, F.col("n") + length - 1).alias("passage")))
     partly = in_arrow(passages.repartition(buckets, "bucket").sortWithinPartitions("bucket"),
                       _overlaps(length), "doc_id long, text_key int, start int, n int")
