@@ -142,7 +142,7 @@ def shorten_documents(docs: DataFrame) -> DataFrame:
     """
     found = drop_repeated_lines(docs)
     shorter = found.select("doc.*", without_lines(F.col("doc.text"), F.col("removed")).alias("shorter_text"))
-    rest = shorter.withColumn("text", F.col("shorter_text")).where(F.trim("text") != "")
+    rest = shorter.withColumn("text", F.col("shorter_text")).where(F.col("text").rlike(r"\S"))
     if "n_chars" in docs.columns:
         rest = rest.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return rest.select(*docs.columns)

@@ -121,8 +121,7 @@ def extract_main_text(pages: DataFrame, labelled_pages: int = LABELLED_PAGES) ->
     white space becomes one space, blocks are joined by one space. Null or wordless
     pages give an empty text; repeated rows are read each.
     """
-    sample = (pages.where("html ILIKE '%<article%'").select("html")
-              .orderBy(F.xxhash64("html")).limit(labelled_pages))
+    sample = pages.where("html ILIKE '%<article%'").select("html").limit(labelled_pages)
     weights = learn_tag_weights([row["html"] for row in sample.collect()])
     return in_arrow(pages.select("page_id", "url", "html"), _extract(weights),
                     "page_id long, url string, text string")

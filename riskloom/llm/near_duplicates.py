@@ -146,10 +146,10 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     Repeated rows of equal id and text count as one document.
     """
     kept = (near_duplicates(docs).where("kept")
-            .select(F.struct("doc_id", "text_key").alias("key")).distinct())
+            .select(F.struct("doc_id", "text_key").alias("kept_key")).distinct())
     key = F.struct("doc_id", F.xxhash64("text").alias("text_key"))
     return (docs.select(F.struct("*").alias("doc"), key.alias("key"))
-            .join(kept, F.col("key").eqNullSafe(kept["key"]), "left_semi")
+            .join(kept, F.col("key").eqNullSafe(F.col("kept_key")), "left_semi")
             .dropDuplicates(["key"]).select("doc.*"))
 
 

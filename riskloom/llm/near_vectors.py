@@ -172,7 +172,7 @@ def near_vectors(vectors: DataFrame, cosine: float = MIN_COSINE) -> DataFrame:
     zero, or holds null or non-finite components; vectors of different lengths never
     link. A row without an id is kept, with a null component.
 
-    The index is learned from ``SAMPLE_ROWS`` vectors and holds all of them.
+    The index is learned from about ``SAMPLE_ROWS`` vectors and holds all of them.
     """
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     usable = vectors.select("vec_id", "embedding", "label").where(
@@ -185,7 +185,8 @@ def near_vectors(vectors: DataFrame, cosine: float = MIN_COSINE) -> DataFrame:
     padded = nodes.select("node", "label", "copies", F.size("embedding").alias("size"), F.concat(
         "embedding", F.array_repeat(F.lit(0).cast("float"), F.lit(seen["size"] or 0) - F.size("embedding")))
         .alias("vector"))
-    sample = padded.orderBy(F.xxhash64("vector"), "node").limit(SAMPLE_ROWS).select("vector").toArrow()
+    share = min(1.0, SAMPLE_ROWS / max(seen["rows"], 1))
+    sample = padded.select("vector").sample(share, seed=0).toArrow()
     if not len(sample):
         sample = pa.table({"vector": [[1.0]]})
     tables = HammingTables(_units(sample["vector"].combine_chunks()), seen["rows"], cosine)
@@ -201,9 +202,11 @@ def near_vectors(vectors: DataFrame, cosine: float = MIN_COSINE) -> DataFrame:
              .join(groups.join(lowest, "root").select("node", "lowest"), "node", "left")
              .select("label", "embedding", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                      F.coalesce("lowest", "first_id").alias("group_id")))
-    alone = F.when(F.col("vec_id").isNotNull(), F.coalesce("group_id", "vec_id"))
+    known = F.col("vec_id").isNotNull()
+    n_links = F.when(known, F.coalesce("n_links", F.lit(0))).otherwise(0)
+    component = F.when(known, F.coalesce("group_id", "vec_id"))
     return (vectors.select("vec_id", "embedding", "label").join(found, ["label", "embedding"], "left")
-            .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), alone.alias("component_id"))
+            .select("vec_id", n_links.alias("n_links"), component.alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True))))
 
 

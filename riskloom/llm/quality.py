@@ -92,7 +92,7 @@ def fit_ordinal(features: list[np.ndarray], grades: np.ndarray, n_grades: int =
     m, v, rng, step = np.zeros_like(x), np.zeros_like(x), np.random.default_rng(seed), 0
     for epoch in range(epochs):
         order = rng.permutation(len(features))
-        for batch in np.array_split(order, max(1, len(order) // 256)):
+        for batch in np.array_split(order, max(min(30, len(order)), len(order) // 256)):
             n = ends[batch + 1] - ends[batch]
             at = np.repeat(ends[batch] - np.cumsum(n) + n, n) + np.arange(n.sum())
             row = np.repeat(np.arange(len(batch)), n)
