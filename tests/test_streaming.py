@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from riskloom.operators.sequences import sliding_windows
 from riskloom.plans.behaviour import behaviour_features
 from riskloom.sources.payments import clean_payments, clean_payments_from
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import PAYMENTS_SCHEMA, read_table
 from riskloom.streaming.ingest import read_clean_table, start_ingest
-from riskloom.streaming.live import user_history_stream
+from riskloom.streaming.live import (
+    _run_rejects, _run_to_folder, parsed_live_stream, user_history_stream,
+)
 from riskloom.streaming.sources import table_stream
 from tests.helpers import mismatches
 
@@ -102,3 +104,38 @@ def test_user_history_stream_equals_batch_for_an_in_order_stream(spark, data_roo
         .select("transaction_id", "seq", "transaction_frequency").toPandas()
     want["transaction_frequency"] = want["transaction_frequency"].astype("int64")
     assert mismatches(got, want, ["transaction_id"]) == []
+
+
+def test_late_and_repeated_requests_come_out_once_after_a_restart(spark, scratch):
+    """Made-up requests, newest file first, one file per trigger, with a stop between."""
+    def request(i, day, user="U1"):
+        return {"request_id": i, "received_at": pd.Timestamp(f"2025-03-{day}"),
+                "body": json.dumps({"transaction": {
+                    "transaction_id": f"T{i}", "user_id": user, "amount": 5.0 * i,
+                    "timestamp": f"2025-03-{day} 00:00:00"}})}
+
+    feed, out = os.path.join(scratch, "live"), os.path.join(scratch, "run")
+    os.makedirs(feed)
+    history = clean_payments_from(spark.createDataFrame([], PAYMENTS_SCHEMA))
+
+    def deliver(name, rows):
+        write_parquet(pd.DataFrame(rows), os.path.join(feed, f"live_requests-{name}.parquet"))
+
+    def run():
+        live = parsed_live_stream(spark, feed, 1)
+        _run_to_folder(user_history_stream(spark, history, live, out), out, "windows")
+        _run_rejects(spark, feed, out, 1)
+
+    deliver("a", [request(1, 31)])
+    deliver("b", [request(2, 30), request(1, 31), request(3, 29, user=None)])
+    run()
+    deliver("c", [request(4, 10), request(2, 30),
+                  {"request_id": 5, "received_at": pd.Timestamp("2025-03-11"),
+                   "body": '{"transaction": {"transaction_id": "T5"'}])
+    run()
+    rows = spark.read.parquet(os.path.join(out, "windows")).collect()
+    assert sorted(r["transaction_id"] for r in rows) == ["T1", "T2", "T4"]
+    assert {r["transaction_id"]: r["transaction_frequency"] for r in rows}["T4"] == 3
+    rejects = spark.read.parquet(os.path.join(out, "rejects")).collect()
+    assert sorted((r["request_id"], r["reason"]) for r in rejects) == [
+        (3, "transaction without user_id"), (5, "unparseable JSON")]
