@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import json
 import os
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.ml.classification import (
     GBTClassificationModel, GBTClassifier, LogisticRegression, LogisticRegressionModel,
@@ -69,6 +69,14 @@ def save_bundle(spark: SparkSession, bundle: ModelBundle, path: str) -> None:
         .json(os.path.join(path, "meta"))
 
 
+def save_threshold(spark: SparkSession, path: str, threshold: float) -> None:
+    """Give the bundle saved at ``path`` a new decision threshold."""
+    bundle = load_bundle(spark, path)
+    meta = json.dumps(asdict(replace(bundle.meta, threshold=float(threshold))))
+    spark.createDataFrame([(meta,)], "meta string").coalesce(1).write.mode("overwrite") \
+        .json(os.path.join(path, "meta"))
+
+
 def load_bundle(spark: SparkSession, path: str) -> ModelBundle:
     meta = BundleMeta(**json.loads(spark.read.json(os.path.join(path, "meta")).first()["meta"]))
     if meta.params.get("kind") == "lstm":

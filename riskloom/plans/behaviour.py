@@ -14,6 +14,7 @@ from riskloom.functions.calendar import calendar_columns, cyclical_hour
 from riskloom.functions.encoding import encode_vocab
 from riskloom.operators.history import HistorySpec, with_history
 from riskloom.plans.clean_sql import CLEAN_PAYMENTS_CTE, HISTORY_CTE
+from riskloom.session import scratch_path, written
 from riskloom.sources.payments import clean_payments
 from riskloom.vocab import BEHAV26, DEVICES, LOCATIONS, MERCHANTS
 
@@ -74,12 +75,10 @@ def behaviour_features(clean: DataFrame, base: int = 1) -> DataFrame:
 
 def behaviour_feature_table(spark: SparkSession, data_dir: str,
                             out_dir: str | None = None) -> DataFrame:
-    """The 26 behavioural features of every clean payment, optionally written."""
+    """The 26 behavioural features of every clean payment, as written."""
     feats = behaviour_features(clean_payments(spark, data_dir)).select(
         "transaction_id", "user_id", "is_fraud", "features")
-    if out_dir:
-        feats.write.mode("overwrite").parquet(out_dir)
-    return feats
+    return written(feats, out_dir or scratch_path(spark, "behaviour-features"))
 
 
 BEHAVIOUR_CTE = HISTORY_CTE + """,

@@ -15,6 +15,7 @@ from riskloom.functions.formatting import percent, round_half_up, rupees
 from riskloom.operators import decisions as D
 from riskloom.operators.history import HistorySpec, with_history
 from riskloom.plans.clean_sql import CLEAN_PAYMENTS_CTE, HISTORY_CTE
+from riskloom.session import scratch_path, written
 from riskloom.sources.payments import clean_payments
 from riskloom.sources.scores import latest_scores_wide, registry
 from riskloom.sources.tables import read_table
@@ -161,13 +162,10 @@ def decision_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decision_report(spark: SparkSession, data_dir: str, table_dir: str | None = None,
                     json_dir: str | None = None) -> DataFrame:
-    """Per-transaction hybrid decision report; optionally written as a table
-    and as JSON lines."""
-    report = decision_frame(spark, data_dir)
-    if table_dir:
-        report.write.mode("overwrite").parquet(table_dir)
-    if json_dir:
-        report.write.mode("overwrite").json(json_dir)
+    """Per-transaction hybrid decision report, written as a table and as JSON lines."""
+    report = written(decision_frame(spark, data_dir),
+                     table_dir or scratch_path(spark, "decisions"))
+    report.write.mode("overwrite").json(json_dir or scratch_path(spark, "decisions-json"))
     return report
 
 

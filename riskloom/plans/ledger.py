@@ -17,6 +17,7 @@ from riskloom.functions.amounts import amount_transforms, round_flags, size_flag
 from riskloom.functions.calendar import step_columns
 from riskloom.functions.encoding import party_flags, type_flags
 from riskloom.operators.quantiles import column_quantiles
+from riskloom.session import scratch_path, written
 from riskloom.sources.ledger import ingest_ledger_rows, ledger_as_payments
 from riskloom.vocab import HEURISTICS, LEDGER24, LEDGER_TYPES, SHAPE21
 
@@ -35,9 +36,9 @@ lg AS (
 )"""
 
 
-def ingest_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every ledger row, type names normalised, with a stable row_id."""
-    return ingest_ledger_rows(spark, data_dir)
+def ingest_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every ledger row, type names normalised, with a stable row_id."""
+    return written(ingest_ledger_rows(spark, data_dir), out_dir or scratch_path(spark, "ledger"))
 
 
 INGEST_LEDGER_SQL = "WITH " + LEDGER_ROWS_CTE + " SELECT * FROM lg"
@@ -265,18 +266,15 @@ def ledger_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None
     """The 24 ledger features plus four heuristics for every ledger row.
 
     Balance columns and the legacy flag leak the label and are not used.
-    With ``out_dir`` the table is written; with ``stats_dir`` the fitted
-    statistics are saved so that later tables reuse them.
+    The table is written, and the fitted statistics are saved beside it so that
+    later tables can reuse them.
     """
     ledger = ingest_ledger_rows(spark, data_dir).drop(
         "oldbalanceOrg", "newbalanceOrig", "oldbalanceDest", "newbalanceDest", "isFlaggedFraud")
     stats = amount_statistics(ledger)
     table = ledger_feature_frame(ledger, stats)
-    if stats_dir:
-        save_statistics(spark, stats, stats_dir)
-    if out_dir:
-        table.write.mode("overwrite").parquet(out_dir)
-    return table
+    save_statistics(spark, stats, stats_dir or scratch_path(spark, "ledger-statistics"))
+    return written(table, out_dir or scratch_path(spark, "ledger-features"))
 
 
 LEDGER_FEATURE_TABLE_SQL = "WITH " + LEDGER_ROWS_CTE + "," + LEDGER_FEATURES_CTE + """

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import metrics as M
 from riskloom.plans.clean_sql import CLEAN_PAYMENTS_CTE
+from riskloom.session import materialize, scratch_path, written
 from riskloom.sources.payments import clean_payments
 from riskloom.sources.scores import SCORED_ROWS_SQL_CTE, latest_scores_wide, scored_rows
 
@@ -195,9 +196,16 @@ SELECT model, CASE WHEN max(f1) > 0 THEN arg_min(threshold, (-f1, threshold)) EL
 FROM f GROUP BY model"""
 
 
-def recommend_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Balanced, best-F1 and high-precision thresholds from the sweep."""
-    return M.recommend_thresholds(scored_rows(spark, data_dir))
+def recommend_thresholds(spark: SparkSession, data_dir: str,
+                         out_dir: str | None = None) -> DataFrame:
+    """Balanced, best-F1 and high-precision thresholds from the sweep.
+
+    The balanced one is saved as each model's threshold: a table of (model, threshold).
+    """
+    found = materialize(M.recommend_thresholds(scored_rows(spark, data_dir)))
+    written(found.select("model", F.col("balanced").alias("threshold")),
+            out_dir or scratch_path(spark, "model-thresholds"))
+    return found
 
 
 RECOMMEND_THRESHOLDS_SQL = "WITH " + SCORED_CTE + "," + SWEEP_CTE + """

@@ -19,7 +19,7 @@ from riskloom.operators import decisions as D
 from riskloom.operators import metrics as M
 from riskloom.operators.models import (
     BundleMeta, ModelBundle, bundle_exists, fit_row_model, fit_stacker, fit_window_model,
-    load_bundle, save_bundle, score_vectors, score_windows, score_with_bundle,
+    load_bundle, save_bundle, save_threshold, score_vectors, score_windows, score_with_bundle,
 )
 from riskloom.operators.models import top_features as importance_table
 from riskloom.operators.ranking import hash_rank
@@ -30,17 +30,23 @@ from riskloom.plans.behaviour import behaviour_features
 from riskloom.plans.ledger import amount_statistics, ledger_row_features
 from riskloom.plans.sampling import class_weights_of, split_by_hash, stratified_split_of, user_split_of
 from riskloom.plans.sequences import downsample, thin_windows
-from riskloom.session import checkpoint_dir, materialize, ship_package
+from riskloom.session import checkpoint_dir, materialize, scratch_path, ship_package, written
 from riskloom.sources.ledger import ingest_ledger_rows
 from riskloom.sources.payments import clean_payments
 from riskloom.sources.scores import latest_scores_wide, registry
+from riskloom.sources.tables import table_path
 from riskloom.vocab import BEHAV26, HEURISTIC5, LEAKY14, LEDGER24, SEQUENCE_LENGTH
 
 WIDTH = len(BEHAV26)
 
 
 def artifact_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    """Where the models of ``data_dir`` are kept; new payments there get a new folder."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, "payments"))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    state = (str(path), fs.getFileStatus(path).getModificationTime(),
+             fs.getContentSummary(path).getLength())
+    key = hashlib.sha1(repr(state).encode()).hexdigest()[:12]
     return os.path.join(checkpoint_dir(spark), "artifacts", key, name)
 
 
@@ -116,11 +122,7 @@ METRIC_COLUMNS = ["threshold", "test_rows", "test_positives", "precision", "reca
 
 def row_model_training(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train the class-weighted boosted-tree row model and report test metrics."""
-    path = out_dir or artifact_path(spark, data_dir, "row-bundle")
-    if bundle_exists(spark, path):
-        metrics = load_bundle(spark, path).meta.metrics
-    else:
-        metrics = train_row_bundle(spark, data_dir, out_dir=path)[2]
+    metrics = train_row_bundle(spark, data_dir, out_dir=out_dir)[2]
     return spark.createDataFrame(
         [tuple(metrics[c] for c in METRIC_COLUMNS)],
         "threshold double, test_rows bigint, test_positives bigint, precision double, "
@@ -175,7 +177,7 @@ def train_window_bundle(spark: SparkSession, data_dir: str, version: str = "seq-
     windows capped at three per fraud window, robust scaling fitted on the
     training users' windows, balanced class weights; threshold by best F1
     on the test users' windows. ``kind`` is "lstm" (the light recurrent
-    preset: LSTM 32, dense 16, 25 rounds) or "logistic"."""
+    preset: LSTM 32, dense 16, up to 25 epochs) or "logistic"."""
     reg = registry_row(spark, data_dir, version)
     base = int(reg["code_base"]) if reg is not None and reg["code_base"] is not None else 1
     clean = clean_payments(spark, data_dir)
@@ -195,7 +197,7 @@ def train_window_bundle(spark: SparkSession, data_dir: str, version: str = "seq-
     if kind == "lstm":
         ship_package(spark)
         cfg = LSTMConfig(features=WIDTH, steps=SEQUENCE_LENGTH, hidden=32, dense=16)
-        params, losses = fit_lstm(train, cfg, rounds=25, partitions=8)
+        params, losses = fit_lstm(train, cfg)
         model = LSTMModel(params, cfg)
     else:
         model = fit_window_model(train, reg=0.01)
@@ -228,9 +230,7 @@ def window_bundle(spark: SparkSession, data_dir: str, bundle_dir: str | None = N
 def sequence_model_training(spark: SparkSession, data_dir: str,
                             out_dir: str | None = None) -> DataFrame:
     """Train the sequence scorer and report its metrics on the test users' windows."""
-    path = out_dir or artifact_path(spark, data_dir, "window-bundle")
-    bundle = load_bundle(spark, path) if bundle_exists(spark, path) else \
-        train_window_bundle(spark, data_dir, out_dir=path)
+    bundle = train_window_bundle(spark, data_dir, out_dir=out_dir)
     m = bundle.meta.metrics or {}
     return spark.createDataFrame(
         [tuple(m.get(c) for c in METRIC_COLUMNS)],
@@ -270,8 +270,8 @@ def hybrid_batch_scoring(spark: SparkSession, data_dir: str, out_dir: str | None
                          row_version: str = "row-v3", seq_version: str = "seq-v2") -> DataFrame:
     """Score every clean payment with both models, blend and decide.
 
-    With ``out_dir`` the decisions, the run summary and the model agreement
-    counts are written under it.
+    The decisions, the run summary and the model agreement counts are written
+    under ``out_dir``.
     """
     rb = row_bundle(spark, data_dir)
     wb = window_bundle(spark, data_dir)
@@ -289,10 +289,10 @@ def hybrid_batch_scoring(spark: SparkSession, data_dir: str, out_dir: str | None
         {"band": D.band(F.col("blend")), "action": D.action(F.col("blend"))})
     out = dec.select("transaction_id", "row_score", "seq_score", "blend", "flagged", "band",
                      "action")
-    if out_dir:
-        out.write.mode("overwrite").parquet(os.path.join(out_dir, "decisions"))
-        D.detection_summary(out).write.mode("overwrite").json(os.path.join(out_dir, "summary"))
-        D.model_agreement(out).write.mode("overwrite").json(os.path.join(out_dir, "agreement"))
+    out_dir = out_dir or scratch_path(spark, "hybrid-scoring")
+    out = written(out, os.path.join(out_dir, "decisions"))
+    D.detection_summary(out).write.mode("overwrite").json(os.path.join(out_dir, "summary"))
+    D.model_agreement(out).write.mode("overwrite").json(os.path.join(out_dir, "agreement"))
     return out
 
 
@@ -347,8 +347,9 @@ def leaky_columns(ledger: DataFrame) -> dict:
     ob, nb = F.col("oldbalanceOrg"), F.col("newbalanceOrig")
     od, nd = F.col("oldbalanceDest"), F.col("newbalanceDest")
     a = F.coalesce(F.col("amount"), F.lit(0.0))
-    err_o = nb + a - ob
-    err_d = od + a - nd
+    # Balances have two places: anything finer is rounding noise of the doubles.
+    err_o = F.round(nb + a - ob, 2)
+    err_d = F.round(od + a - nd, 2)
     return {
         "errorBalanceOrig": err_o,
         "errorBalanceDest": err_d,
@@ -392,9 +393,13 @@ def leakage_audit(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFra
 # -------------------------------------------------------- threshold tuning
 
 def threshold_tuning_job(spark: SparkSession, data_dir: str, version: str = "row-v3",
-                         out_dir: str | None = None) -> DataFrame:
-    """Re-tune one model version's threshold from its stored scores and
-    write the balanced recommendation as the bundle's new threshold."""
+                         out_dir: str | None = None,
+                         bundle_dir: str | None = None) -> DataFrame:
+    """Re-tune one model version's threshold from its stored scores.
+
+    The balanced recommendation is recorded, and becomes the threshold of the saved
+    bundle of that version, if there is one: later scoring flags by it.
+    """
     from riskloom.sources.scores import latest_long
     from riskloom.sources.tables import read_table
     raw = read_table(spark, data_dir, "model_scores").where(F.col("model_version") == version)
@@ -414,4 +419,9 @@ def threshold_tuning_job(spark: SparkSession, data_dir: str, version: str = "row
     path = out_dir or artifact_path(spark, data_dir, f"threshold-{version}")
     spark.createDataFrame([(json.dumps(entry),)], "bundle string").coalesce(1) \
         .write.mode("overwrite").json(path)
+    kind = "window" if version.startswith("seq") else "row"
+    bundle_dir = bundle_dir or artifact_path(spark, data_dir, f"{kind}-bundle")
+    if entry["threshold"] is not None and bundle_exists(spark, bundle_dir) \
+            and load_bundle(spark, bundle_dir).meta.version == version:
+        save_threshold(spark, bundle_dir, entry["threshold"])
     return out

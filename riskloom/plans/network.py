@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.calendar import calendar_columns
+from riskloom.session import scratch_path, written
 from riskloom.sources.network import canonical_network
 from riskloom.sources.tables import read_table
 
 
-def ingest_network(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One canonical row per export row, dialect decided row by row."""
-    return canonical_network(read_table(spark, data_dir, "network_txns"))
+def ingest_network(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write one canonical row per export row, dialect decided row by row."""
+    return written(canonical_network(read_table(spark, data_dir, "network_txns")),
+                   out_dir or scratch_path(spark, "network"))
 
 
 NETWORK_ROWS_CTE = """
@@ -59,7 +61,7 @@ def network_features(rows: DataFrame) -> DataFrame:
 
 def network_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten network-layout features for every row of the legacy export."""
-    return network_features(ingest_network(spark, data_dir))
+    return network_features(canonical_network(read_table(spark, data_dir, "network_txns")))
 
 
 NETWORK_FEATURE_TABLE_SQL = "WITH " + NETWORK_ROWS_CTE + """

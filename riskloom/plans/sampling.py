@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from riskloom.operators.ranking import hash_rank, quota_half_up
 from riskloom.plans.clean_sql import CLEAN_PAYMENTS_CTE
 from riskloom.plans.history import user_labels_of
+from riskloom.plans.ingest import read_csv, write_csv
+from riskloom.session import scratch_path
 from riskloom.sources.payments import clean_payments
 
 PAYMENT_OUT = ["transaction_id", "user_id", "timestamp", "amount", "merchant_category",
@@ -167,11 +169,11 @@ def review_sample(clean: DataFrame, rows: int = 10000, fraud: int = 500,
 
 
 def review_test_file(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The manual review file: up to 500 fraud payments in 10,000 rows."""
+    """The manual review file: up to 500 fraud payments in 10,000 rows, as headered CSV."""
     sample = review_sample(clean_payments(spark, data_dir))
-    if out_dir:
-        sample.write.mode("overwrite").option("header", True).csv(out_dir)
-    return sample
+    path = out_dir or scratch_path(spark, "review-csv")
+    write_csv(sample, path)
+    return read_csv(spark, path, sample.schema)
 
 
 REVIEW_TEST_FILE_SQL = "WITH " + CLEAN_PAYMENTS_CTE + """,
@@ -186,7 +188,7 @@ WHERE (is_fraud = 1 AND rk <= f)
 
 def first_users_export(spark: SparkSession, data_dir: str, k: int = 2000,
                        out_dir: str | None = None) -> DataFrame:
-    """Whole clean histories of the k smallest user ids, in history order.
+    """Whole clean histories of the k smallest user ids, in history order, as headered CSV.
 
     The k users come from a top-k (bounded by k per task) and are broadcast
     to filter the payments.
@@ -195,9 +197,9 @@ def first_users_export(spark: SparkSession, data_dir: str, k: int = 2000,
     users = clean.select("user_id").distinct().orderBy("user_id").limit(k)
     out = clean.join(F.broadcast(users), "user_id", "left_semi").select(*PAYMENT_OUT) \
         .orderBy("user_id", "timestamp", "transaction_id")
-    if out_dir:
-        out.write.mode("overwrite").option("header", True).csv(out_dir)
-    return out
+    path = out_dir or scratch_path(spark, "first-users-csv")
+    write_csv(out, path)
+    return read_csv(spark, path, out.schema).orderBy("user_id", "timestamp", "transaction_id")
 
 
 FIRST_USERS_EXPORT_SQL = "WITH " + CLEAN_PAYMENTS_CTE + """

@@ -32,8 +32,7 @@ def standard_scale(spark: SparkSession, data_dir: str, stats_dir: str | None = N
     """Standard-scale BEHAV26 with train-only mean and population deviation."""
     df = split_features(spark, data_dir)
     stats = fit_standard(df.where(F.col("split") == "train"), WIDTH)
-    if stats_dir:
-        save_scaler(spark, stats, stats_dir)
+    save_scaler(spark, stats, stats_dir or scratch_path(spark, "scaler"))
     return df.select("transaction_id", "split", scale_array(F.col("features"), stats)
                      .alias("features"))
 
@@ -53,8 +52,7 @@ def robust_scale(spark: SparkSession, data_dir: str, stats_dir: str | None = Non
     """Robust-scale BEHAV26 with train-only median and interquartile range."""
     df = split_features(spark, data_dir)
     stats = fit_robust(df.where(F.col("split") == "train"), WIDTH)
-    if stats_dir:
-        save_scaler(spark, stats, stats_dir)
+    save_scaler(spark, stats, stats_dir or scratch_path(spark, "scaler"))
     return df.select("transaction_id", "split", scale_array(F.col("features"), stats)
                      .alias("features"))
 
@@ -84,8 +82,7 @@ def training_set_store(spark: SparkSession, data_dir: str, out_dir: str | None =
         scale_array(F.col("features"), stats).alias("features"))
     path = out_dir or scratch_path(spark, "training-store")
     out.write.mode("overwrite").partitionBy("split").parquet(path)
-    if stats_dir:
-        save_scaler(spark, stats, stats_dir)
+    save_scaler(spark, stats, stats_dir or scratch_path(spark, "scaler"))
     back = spark.read.parquet(path)
     return back.select("transaction_id", "split", "is_fraud", "weight", "features")
 
@@ -112,8 +109,7 @@ def scale_sequences(spark: SparkSession, data_dir: str, stats_dir: str | None =
     users = user_split_of(clean).select("user_id", "split")
     w = materialize(windows.join(users, "user_id"))
     stats = fit_robust(w.where(F.col("split") == "train"), WIDTH, col="seq", nested=True)
-    if stats_dir:
-        save_scaler(spark, stats, stats_dir)
+    save_scaler(spark, stats, stats_dir or scratch_path(spark, "scaler"))
     return w.select("end_transaction_id", "split", scale_windows(F.col("seq"), stats).alias("seq"),
                     "is_fraud")
 

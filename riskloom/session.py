@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every riskloom job relies on: UTC session time so that zone-less
 # timestamps behave predictably, adaptive execution to coalesce small shuffle
@@ -66,6 +66,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(base, f"{name}-{next(_counter)}-{os.getpid()}")
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path``, replacing an earlier run's table, and return what was
+    written, so that later steps read the table instead of computing it again."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _count():
     n = 0
     while True:

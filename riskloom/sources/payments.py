@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.session import scratch_path, written
 from riskloom.sources.tables import read_table
 
 PAYMENT_COLUMNS = [
@@ -66,15 +67,11 @@ def clean_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_payments(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                     quarantine_dir: str | None = None) -> DataFrame:
-    """Validate and deduplicate raw payments; optionally write both outputs.
+    """Write the clean table and the quarantined rows with their reasons.
 
-    Writing uses overwrite mode, so a rerun over the same input replaces the
-    previous tables with identical content.
+    Both go to fresh folders under the checkpoint folder unless named. A rerun over
+    the same input replaces the previous tables with identical content.
     """
     raw = read_table(spark, data_dir, "payments")
-    clean = clean_payments_from(raw)
-    if out_dir:
-        clean.write.mode("overwrite").parquet(out_dir)
-    if quarantine_dir:
-        quarantine(raw).write.mode("overwrite").parquet(quarantine_dir)
-    return clean
+    written(quarantine(raw), quarantine_dir or scratch_path(spark, "payments-quarantine"))
+    return written(clean_payments_from(raw), out_dir or scratch_path(spark, "payments"))
