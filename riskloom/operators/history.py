@@ -34,9 +34,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.session import materialize
+
 KIND_CARRY = 0
 KIND_HALO = 1
 KIND_REAL = 2
+# Carry rows stand before every payment, whatever its date.
+CARRY_TIME = -2**62
 
 # Exact decimal type for amount sums, so means do not depend on the order in
 # which partial sums are combined.
@@ -104,7 +108,9 @@ def with_history(df: DataFrame, spec: HistorySpec = HistorySpec()) -> DataFrame:
     H = spec.halo_chunks
     unb = Window.unboundedPreceding
 
-    timed = df.withColumn("_t", epoch_seconds(spec.time))
+    # Every branch below reads the input; storing it once keeps its own shuffles
+    # (such as picking the latest versions) from running for each of them.
+    timed = materialize(df).withColumn("_t", epoch_seconds(spec.time))
     # Busy users: a small grouped count; the id list is broadcast when its
     # size is within bounds, else joined with a shuffle.
     hot = (timed.groupBy(u).agg(F.count(F.lit(1)).alias("_un"))
@@ -176,7 +182,7 @@ def with_history(df: DataFrame, spec: HistorySpec = HistorySpec()) -> DataFrame:
     carry = chunks.select(
         F.col(u), F.col("_c"),
         F.struct(*[v.alias(n) for n, v in carried.items()]).alias("_carry"),
-        (F.col("_c") * C - (H + 1) * C).alias("_t"),
+        F.lit(CARRY_TIME).alias("_t"),
         F.lit("").alias(k),
         F.lit(KIND_CARRY).alias("_kind"))
 
@@ -196,7 +202,7 @@ def with_history(df: DataFrame, spec: HistorySpec = HistorySpec()) -> DataFrame:
     rows = real.unionByName(carry, allowMissingColumns=True)
     for vc in value_carries:
         rows = rows.unionByName(
-            vc.withColumn("_t", F.col("_c") * C - (H + 1) * C)
+            vc.withColumn("_t", F.lit(CARRY_TIME))
               .withColumn(k, F.lit("")).withColumn("_kind", F.lit(KIND_CARRY)),
             allowMissingColumns=True)
     # One hash exchange on (user, chunk) serves every window below.

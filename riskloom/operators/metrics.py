@@ -7,8 +7,8 @@ predicted positive when ``score >= threshold`` and an undefined ratio is 0.
 The precision-recall curve needs, for every distinct score, the number of
 positives and negatives scoring at or above it: a suffix sum in score order.
 A window over a whole model would run in one task, so the sum is done in two
-levels: distinct scores are grouped into fixed score buckets, bucket totals
-(small) give each bucket's offset, and a window inside each (model, bucket)
+levels: distinct scores are dealt into ranges of about equal size, range totals
+(small) give each range's offset, and a window inside each (model, range)
 finishes the running sum. Grid sweeps count rows per grid cell instead, so
 they never sort at all.
 """
@@ -20,6 +20,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.session import materialize
+
 MODEL, SCORE, LABEL = "model", "score", "is_fraud"
 
 
@@ -136,13 +138,21 @@ def recommend_thresholds(scored: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- PR curve
 
-def score_curve(scored: DataFrame, buckets: int = 4096) -> DataFrame:
+def score_ranges(per: DataFrame, ranges: int | None = None) -> DataFrame:
+    """Number rows by score range (``_bk``, rising with the score within a model).
+
+    Spark picks the bounds from the scores, so that ranges hold about equally many
+    rows however the scores crowd together; the result is stored to fix the numbers.
+    """
+    ranged = per.repartitionByRange(*[ranges] * bool(ranges), MODEL, SCORE)
+    return materialize(ranged.withColumn("_bk", F.spark_partition_id()))
+
+
+def score_curve(scored: DataFrame, ranges: int | None = None) -> DataFrame:
     """Per (model, distinct score): pos, neg at the score; tp, fp at or above it; P, N."""
-    per = scored.groupBy(MODEL, SCORE).agg(
-        F.count_if(F.col(LABEL) == 1).alias("pos"), F.count_if(F.col(LABEL) != 1).alias("neg"))
-    clipped = F.least(F.greatest(F.col(SCORE), F.lit(0.0)), F.lit(1.0))
-    bk = F.least(F.floor(clipped * F.lit(buckets)), F.lit(buckets - 1)).cast("int")
-    per = per.withColumn("_bk", bk)
+    per = score_ranges(scored.groupBy(MODEL, SCORE).agg(
+        F.count_if(F.col(LABEL) == 1).alias("pos"), F.count_if(F.col(LABEL) != 1).alias("neg")),
+        ranges)
     tot = per.groupBy(MODEL, "_bk").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"))
     higher = Window.partitionBy(MODEL).orderBy(F.col("_bk").desc()) \
         .rowsBetween(Window.unboundedPreceding, -1)

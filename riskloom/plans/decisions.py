@@ -139,7 +139,8 @@ FROM r"""
 def decision_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scored transaction with the batch-preset decision columns."""
     clean = clean_payments(spark, data_dir)
-    changes = with_history(clean, HistorySpec(amount=None, windows=())).select(
+    used = clean.select("transaction_id", "user_id", "timestamp", "device_id", "location")
+    changes = with_history(used, HistorySpec(amount=None, windows=())).select(
         "transaction_id", "device_changed", "location_changed")
     b = D.with_blend(scored_payments(spark, data_dir), "batch").join(
         changes, "transaction_id", "left")

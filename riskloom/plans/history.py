@@ -17,15 +17,19 @@ from riskloom.plans.clean_sql import CLEAN_PAYMENTS_CTE, HISTORY_CTE
 from riskloom.sources.payments import clean_payments
 
 
-def payment_history(spark: SparkSession, data_dir: str, label: bool = False) -> DataFrame:
-    """Clean payments with every history feature attached."""
-    spec = HistorySpec(label="is_fraud" if label else None)
-    return with_history(clean_payments(spark, data_dir), spec)
+def payment_history(spark: SparkSession, data_dir: str, amount: str | None = None,
+                    modes: tuple[str, ...] = (), windows: tuple[int, ...] = (),
+                    label: str | None = None) -> DataFrame:
+    """Clean payments with only the history features that the named columns and
+    velocity windows ask for."""
+    used = ["transaction_id", "user_id", "timestamp", *filter(None, [amount, label]), *modes]
+    return with_history(clean_payments(spark, data_dir).select(*used),
+                        HistorySpec(amount=amount, label=label, modes=modes, windows=windows))
 
 
 def past_amount_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean of the user's earlier amounts and this amount's % deviation from it."""
-    h = payment_history(spark, data_dir)
+    h = payment_history(spark, data_dir, amount="amount")
     return h.select("transaction_id", "user_id", "past_mean", "deviation_pct")
 
 
@@ -45,7 +49,7 @@ SELECT transaction_id, user_id, gap_hours FROM histx"""
 
 def velocity_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earlier payments of the same user within the last hour and 24 hours."""
-    h = payment_history(spark, data_dir)
+    h = payment_history(spark, data_dir, windows=(3600, 86400))
     return h.select("transaction_id", "count_1h", "count_24h")
 
 
@@ -65,7 +69,7 @@ SELECT transaction_id, account_age_days, transaction_frequency FROM histx"""
 
 def past_mode_and_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most used earlier device and city, and whether this payment differs."""
-    h = payment_history(spark, data_dir)
+    h = payment_history(spark, data_dir, modes=("device_id", "location"))
     return h.select("transaction_id", "most_used_device", "most_used_location",
                     "device_changed", "location_changed")
 
@@ -103,7 +107,9 @@ def anomaly_flags(history: DataFrame, minimum: int = 3) -> DataFrame:
 
 def history_anomaly_flags(spark: SparkSession, data_dir: str, minimum: int = 3) -> DataFrame:
     """Payments that depart most from their user's own history, and why."""
-    return anomaly_flags(payment_history(spark, data_dir), minimum)
+    return anomaly_flags(payment_history(
+        spark, data_dir, amount="amount", modes=("device_id", "location"), windows=(86400,)),
+        minimum)
 
 
 HISTORY_ANOMALY_FLAGS_SQL = "WITH " + HISTORY_CTE + """,
@@ -166,7 +172,7 @@ FROM u"""
 def legit_baseline_ratios(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Each payment against the user's last five earlier legitimate payments."""
     from riskloom.operators.baseline import legit_baseline, ratio
-    h = payment_history(spark, data_dir, label=True)
+    h = payment_history(spark, data_dir, amount="amount", windows=(86400,), label="is_fraud")
     b = legit_baseline(h, k)
     return b.select(
         "transaction_id", "baseline_rows",

@@ -104,3 +104,14 @@ def test_chunked_and_whole_histories_agree_on_many_users(spark):
     for spec in (HistorySpec(label="is_fraud", hot_rows=10),
                  HistorySpec(label="is_fraud", hot_rows=0, chunk_seconds=7200)):
         assert collect(with_history(df.repartition(3), spec), cols) == base
+
+
+def test_payments_before_1970_keep_their_place_in_the_history(spark):
+    rows = [("a", "U", dt.datetime(1965, 1, 1), 10.0), ("b", "U", dt.datetime(1965, 1, 2), 30.0)]
+    df = spark.createDataFrame(rows, "transaction_id string, user_id string, "
+                                     "timestamp timestamp_ntz, amount double")
+    for hot_rows in (1, 10):
+        out = {r["transaction_id"]: r for r in
+               with_history(df, HistorySpec(modes=(), hot_rows=hot_rows)).collect()}
+        assert (out["b"]["transaction_frequency"], out["b"]["past_mean"]) == (2, 10.0)
+        assert out["b"]["gap_hours"] == 24.0

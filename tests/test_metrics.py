@@ -81,3 +81,16 @@ def test_no_positive_class(spark):
     assert M.roc_auc(df).first()["roc_auc"] is None
     assert M.average_precision(df).first()["average_precision"] == 0.0
     assert M.best_f1_threshold(df).first()["threshold"] == 0.5
+
+
+def test_crowded_scores_spread_over_ranges_with_exact_curves(spark):
+    scores = [i * 1e-8 for i in range(990)] + [0.5 + i / 100 for i in range(10)]
+    labels = [i % 7 == 0 for i in range(1000)]
+    df = scored(spark, scores, labels)
+    per = M.score_ranges(df.select("model", "score"), 8)
+    assert max(r["count"] for r in per.groupBy("_bk").count().collect()) < 300
+    curve = {r["threshold"]: (r["tp"], r["fp"]) for r in M.score_curve(df, 8).collect()}
+    for k in (0, 1, 500, 995):
+        above = labels[k:]
+        assert curve[scores[k]] == (sum(above), len(above) - sum(above))
+    assert M.roc_auc(df).first()["roc_auc"] == pytest.approx(brute_auc(scores, labels))
