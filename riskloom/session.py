@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,8 +45,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for lineage cuts and intermediate tables.
 
     On a cluster this is ``spark.checkpoint.dir`` as configured for the
-    application (a shared file system). Only when it is unset, as in local
-    tests, a fresh private folder is created and registered.
+    application (a shared file system). Only a local session may leave it unset:
+    it gets a fresh private folder, which executors elsewhere could not read.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -55,6 +56,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured
+    if not re.match(r"local(\[|$)", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="riskloom-ckpt-")
     sc.setCheckpointDir(local)
     return local
