@@ -49,7 +49,8 @@ def passage_runs(data: np.ndarray, offsets: np.ndarray, length: int = MATCH_BYTE
                  ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of strings with one key: ``(keys, hashes of the runs' bytes, first byte, strings)``.
 
-    ``offsets`` separates texts; no string crosses them.
+    ``offsets`` separates texts; no string crosses them. Periodic text repeats its key
+    without end, so a run is cut after ``length + 1`` strings.
     """
     if len(data) < length:
         return (np.empty(0, np.uint64),) * 2 + (np.empty(0, np.int64),) * 2
@@ -63,6 +64,8 @@ def passage_runs(data: np.ndarray, offsets: np.ndarray, length: int = MATCH_BYTE
     cut = np.ones(len(keys), bool)
     cut[1:] = (keys[1:] != keys[:-1]) | (inside[1:] != inside[:-1])
     starts = np.flatnonzero(cut)
+    since = np.arange(len(keys)) - np.repeat(starts, np.diff(np.append(starts, len(keys))))
+    starts = np.flatnonzero(since % (length + 1) == 0)
     n = np.diff(np.append(starts, len(keys)))
     starts, n = starts[inside[starts]], n[inside[starts]]
     # The bytes of a run are told by its length and by overlapping pieces of eight bytes.

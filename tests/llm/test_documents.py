@@ -63,8 +63,8 @@ def test_leaked_items_are_found_inside_long_documents(spark, odd_docs):
     assert got == {(11, 1), (9, 5), (10, 5), (1, 6), (2, 6), (3, 6), (None, 6)}
 
 
-def test_repeated_passages_match_a_scan_of_all_strings(odd_docs, odd_texts):
-    texts = [(i if i is not None else 2**62, (t or "").encode()) for i, t in odd_texts]
+def without_repeats(rows: list[tuple[int | None, str | None]]) -> Counter:
+    texts = [(i if i is not None else 2**62, (t or "").encode()) for i, t in rows]
     first: dict[bytes, int] = {}
     for i, data in texts:
         for p in range(len(data) - 49):
@@ -76,9 +76,21 @@ def test_repeated_passages_match_a_scan_of_all_strings(odd_docs, odd_texts):
             if first[data[p:p + 50]] < i:
                 gone[p:p + 50] = True
         want[i % 2**62, bytes(np.frombuffer(data, np.uint8)[~gone])] += 1
-    got = Counter((r["doc_id"] or 0, bytes(r["rest"]))
-                  for r in repeated_passages.remove_repeats(odd_docs).collect())
-    assert got == want
+    return want
+
+
+def left_over(docs) -> Counter:
+    return Counter((r["doc_id"] or 0, bytes(r["rest"])) for r in repeated_passages.remove_repeats(docs).collect())
+
+
+def test_repeated_passages_match_a_scan_of_all_strings(odd_docs, odd_texts):
+    assert left_over(odd_docs) == without_repeats(odd_texts)
+
+
+def test_periodic_passages_go_whole(spark):
+    texts = [(1, "start" + " the" * 250 + " end"), (2, "other" + " the" * 250 + " end"), (3, "e the" * 90),
+             (4, "he" + " the" * 400), (5, "-" * 700), (6, "x" + "-" * 1000 + "y"), (7, "--" + " the" * 100 + "-" * 300)]
+    assert left_over(spark.createDataFrame(texts, "doc_id long, text string")) == without_repeats(texts)
 
 
 def test_lines_one_word_apart_go(spark):
