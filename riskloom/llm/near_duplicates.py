@@ -18,12 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.components import connected_components
+from riskloom.llm.near_vectors import _roots
+from riskloom.llm.repeated_passages import _groups
 from riskloom.llm.shingles import mix, seeded, shingle_sets
 from riskloom.llm.stored import in_arrow, read_text_table, stored
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 85
 GROUPS, WIDTH = 12, 4
+BLOCK_ROWS = 512
+_COLUMNS = 4096
 
 
 def group_keys(hashes: np.ndarray, groups: int = GROUPS, width: int = WIDTH) -> np.ndarray:
@@ -70,15 +74,75 @@ def _similar(percent: int):
     return confirm
 
 
-def _candidates(sets: DataFrame) -> DataFrame:
+def similar_sets(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of the given shingle sets that are similar enough."""
+    sizes = np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, shingle, n = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = n > 1
+    owner, shingle = owner[common[shingle]], (np.cumsum(common) - 1)[shingle[common[shingle]]]
+    order = np.argsort(shingle, kind="stable")
+    owner, shingle = owner[order], shingle[order]
+    shared = np.zeros((len(sets), len(sets)))
+    for first in range(0, int(common.sum()), _COLUMNS):
+        a, b = np.searchsorted(shingle, [first, first + _COLUMNS])
+        holds = np.zeros((len(sets), min(_COLUMNS, int(shingle[b - 1]) - first + 1)), np.float32)
+        holds[owner[a:b], shingle[a:b] - first] = 1
+        shared += holds @ holds.T
+    return np.nonzero(np.triu(100 * shared >= percent * (sizes[:, None] + sizes - shared), 1))
+
+
+def _tie(percent: int):
+    """Tie each set of a cell to the first one that it reaches over similar pairs."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _groups(batches):
+            cell = pa.Table.from_batches(rows).combine_chunks()
+            sets = list(shingle_sets(cell["text"].combine_chunks(), SHINGLE_WORDS))
+            root = _roots(len(sets), *similar_sets(sets, percent))
+            tied = np.flatnonzero(root != np.arange(len(sets)))
+            ids = cell["set_id"].combine_chunks()
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(tied)), ids.take(pa.array(root[tied]))], ["a", "b"])
+    return run
+
+
+def _unsettled(tables: DataFrame, roots: DataFrame) -> DataFrame:
+    """Cells ``(cell, set_id)`` in which all sets that meet but are not yet linked come together.
+
+    Buckets of two are settled, and so are those whose members are all linked. Buckets of
+    the same members count once. Large ones are cut into blocks, each pair of blocks a cell.
+    """
+    members = tables.join(roots, "set_id", "left").select("bucket", "set_id", F.coalesce("root", "set_id").alias("root"))
+    same = [F.sum(F.xxhash64("set_id", F.lit(seed)).cast("decimal(38,0)")).alias(f"told_{seed}") for seed in (0, 1)]
+    open_ = (members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"), *same)
+             .where("n > 2 AND low != high").groupBy("n", "told_0", "told_1").agg(F.min("bucket").alias("bucket"))
+             .select("bucket", F.ceil(F.col("n") / BLOCK_ROWS).alias("blocks")))
+    own = F.pmod(F.xxhash64("set_id"), "blocks")
+    return (tables.join(open_, "bucket").withColumn("own", own)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .where("blocks = 1 OR own != other")
+            .select(F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "set_id"))
+
+
+def _candidates(tables: DataFrame) -> DataFrame:
     """Pairs (member, centre) of sets that meet in at least one table.
 
     A table bucket proposes each member against two centres: the member whose
     keys are shared most often, which in a family of edited copies is the text
     they derive from, and the smallest one. The work is linear in the bucket,
-    however large it is; texts derived from a copy meet again in smaller buckets
-    of their own, because their keys carry that copy's edits.
+    however large it is, and links most members of a family; ``_unsettled`` finds
+    the others.
     """
+    centres = (tables.groupBy("bucket")
+               .agg(F.count("*").alias("n"), F.min("set_id").alias("low"),
+                    F.max(F.struct("weight", "set_id"))["set_id"].alias("hub"))
+               .where("n > 1").select("bucket", F.array("low", "hub").alias("centres")))
+    return (tables.join(centres, "bucket")
+            .select(F.col("set_id").alias("a"), F.explode("centres").alias("b"))
+            .where("a != b").distinct())
+
+
+def _tables(sets: DataFrame) -> DataFrame:
+    """The table buckets of each set that shares a key with another."""
     single = sets.select("set_id", F.posexplode("keys").alias("at", "key"))
     shared = single.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     popular = (single.join(shared, "key").groupBy("set_id")
@@ -88,14 +152,7 @@ def _candidates(sets: DataFrame) -> DataFrame:
     tables = (popular.select("set_id", "weight", F.explode(first).alias("x"), second.alias("ys"))
               .select("set_id", "weight", "x", F.explode("ys").alias("y"))
               .select("set_id", "weight", F.xxhash64("x.key", "y.key").alias("bucket")))
-    tables = stored(tables, "tables")
-    centres = (tables.groupBy("bucket")
-               .agg(F.count("*").alias("n"), F.min("set_id").alias("low"),
-                    F.max(F.struct("weight", "set_id"))["set_id"].alias("hub"))
-               .where("n > 1").select("bucket", F.array("low", "hub").alias("centres")))
-    return (tables.join(centres, "bucket")
-            .select(F.col("set_id").alias("a"), F.explode("centres").alias("b"))
-            .where("a != b").distinct())
+    return stored(tables, "tables")
 
 
 def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -116,17 +173,23 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
             .agg(F.min(F.struct("doc_id", "text_key")).alias("first"),
                  F.first("keys").alias("keys"))
             .select("set_id", "first.*", "keys"))
-    pairs = stored(_candidates(sets.select("set_id", "keys")), "pairs")
+    tables = _tables(sets.select("set_id", "keys"))
+    pairs = stored(_candidates(tables), "pairs")
     wanted = (pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
               .join(sets.drop("keys"), "set_id"))
-    texts = (docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-             .join(wanted, ["doc_id", "text_key"])
-             .select("set_id", "text").dropDuplicates(["set_id"]))
+    texts = stored(docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+                   .join(wanted, ["doc_id", "text_key"])
+                   .select("set_id", "text").dropDuplicates(["set_id"]), "texts")
     members = texts.select(F.col("set_id").alias("a"), F.col("text").alias("a_text"))
     centres = texts.select(F.col("set_id").alias("b"), F.col("text").alias("b_text"))
     both = pairs.join(members, "a").join(centres, "b").select("a", "b", "a_text", "b_text")
     links = in_arrow(both, _similar(percent), "a binary, b binary")
     roots = connected_components(links, "a", "b").withColumnRenamed("node", "set_id")
+    cells = (_unsettled(tables, roots).join(texts, "set_id").select("cell", "set_id", "text")
+             .repartition("cell").sortWithinPartitions("cell"))
+    links = roots.select(F.col("set_id").alias("a"), F.col("root").alias("b")).unionByName(
+        in_arrow(cells, _tie(percent), "a binary, b binary"))
+    roots = connected_components(links, "a", "b").withColumnRenamed("node", "set_id")
     named = roots.join(sets.select("set_id", "doc_id"), "set_id")
     lowest = named.groupBy("root").agg(F.min("doc_id").alias("lowest"))
     groups = (sets.select("set_id", F.col("doc_id").alias("first_id"))

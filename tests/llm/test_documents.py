@@ -38,6 +38,21 @@ def test_near_duplicates_match_all_pairs(odd_docs, odd_texts):
         assert row["kept"] == (row["doc_id"] == row["component_id"])
 
 
+def test_texts_that_share_a_long_passage_link_by_their_own_similarity(spark):
+    shared, rng = words(20, 204), random.Random(3)
+    texts = [" ".join(shared + words(1000 + i, rng.randint(4, 59))) for i in range(400)]
+    sets = [shingles(t) for t in texts]
+    group = list(range(len(texts)))
+    for a, x in enumerate(sets):
+        for b, y in enumerate(sets[:a]):
+            if 100 * len(x & y) >= 85 * len(x | y) and group[a] != group[b]:
+                old, new = max(group[a], group[b]), min(group[a], group[b])
+                group = [new if g == old else g for g in group]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(docs).collect()}
+    assert got == dict(enumerate(group))
+
+
 def test_one_of_each_group_stays_with_its_columns(odd_docs):
     kept = near_duplicates.drop_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
