@@ -52,14 +52,50 @@ def _halves(words: Column) -> Column:
         F.xxhash64(F.lit(2), m, F.slice(words, -m, m))))))
 
 
-def _left_out(words: Column, n: Column, whole: Column) -> Column:
-    """Keys of the line without each of its words, and of the entire line."""
-    def keys(word: Column, i: Column) -> Column:
-        rest = whole.bitwiseXOR(F.xxhash64(word))
-        return F.array(F.struct(F.xxhash64(n, i, rest).alias("key"), F.lit("replaced").alias("kind")),
-                       F.struct(F.xxhash64(n - 1, rest).alias("key"), F.lit("shortened").alias("kind")))
-    entire = F.struct(F.xxhash64(n, whole).alias("key"), F.lit("entire").alias("kind"))
-    return F.concat(F.flatten(F.transform(words, keys)), F.array(entire))
+def _xor(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0).cast("bigint"), lambda total, x: total.bitwiseXOR(x))
+
+
+def _xor_before(values: Column) -> Column:
+    """For each value, the XOR of all values before it."""
+    start = F.struct(F.lit(0).cast("bigint").alias("total"), F.array().cast("array<bigint>").alias("seen"))
+    return F.aggregate(values, start, lambda s, x: F.struct(
+        s["total"].bitwiseXOR(x).alias("total"), F.array_append(s["seen"], s["total"]).alias("seen")))["seen"]
+
+
+def _running_xor(values: Column) -> Column:
+    """``_xor_before`` in pieces, because appending to a long array copies it each time."""
+    n = F.size(values)
+    piece = F.greatest(F.lit(64), F.ceil(F.sqrt(n))).cast("int")
+    pieces = F.transform(F.sequence(F.lit(0), F.floor((n - 1) / piece).cast("int")),
+                         lambda k: F.slice(values, k * piece + 1, piece))
+    return _with(pieces, lambda parts: F.flatten(F.zip_with(
+        parts, _xor_before(F.transform(parts, _xor)),
+        lambda part, before: F.transform(_xor_before(part), lambda x: x.bitwiseXOR(before)))))
+
+
+def _left_out(words: Column) -> Column:
+    """Keys of the line without each of its words, and of the entire line.
+
+    Every word is hashed with its place, so a key stands for the remaining words in their
+    order. Where the line closes up, the words behind the gap count one place lower.
+    """
+    n = F.size(words)
+    places = F.transform(words, lambda word, i: F.struct(
+        F.xxhash64(word, i).alias("here"), F.xxhash64(word, i - 1).alias("lower")))
+
+    def keys(places: Column) -> Column:
+        whole, lowered = _xor(places["here"]), _xor(places["lower"])
+        moved = _running_xor(F.transform(places, lambda p: p["here"].bitwiseXOR(p["lower"])))
+        variants = _with(F.struct(whole.alias("whole"), lowered.alias("lowered")), lambda line: F.transform(
+            F.arrays_zip(places.alias("place"), moved.alias("moved")), lambda x, i: F.array(
+                F.struct(F.xxhash64(n, i, line["whole"].bitwiseXOR(x["place"]["here"])).alias("key"),
+                         F.lit("replaced").alias("kind")),
+                F.struct(F.xxhash64(n - 1, line["lowered"].bitwiseXOR(x["moved"]).bitwiseXOR(x["place"]["lower"]))
+                         .alias("key"), F.lit("shortened").alias("kind")))))
+        entire = F.struct(F.xxhash64(n, whole).alias("key"), F.lit("entire").alias("kind"))
+        return F.concat(F.flatten(variants), F.array(entire))
+    return _with(places, keys)
 
 
 def _one_edit(a: Column, b: Column) -> Column:
@@ -82,14 +118,10 @@ def _near_repeats(docs: DataFrame, firsts: DataFrame) -> DataFrame:
                    .select(*_DOC, F.inline(texts))
                    .select(F.struct(*_DOC, "line_no").alias("place"), "line"), "lines")
 
-    whole = F.aggregate(_words("line"), F.lit(0).cast("bigint"),
-                        lambda total, word: total.bitwiseXOR(F.xxhash64(word)))
-    keys = lines.select("place", F.inline(_with(
-        F.struct(_words("line").alias("words"), whole.alias("whole")),
-        lambda line: _left_out(line["words"], F.size(line["words"]), line["whole"]))))
+    keys = lines.select("place", F.inline(_with(_words("line"), _left_out)))
     met = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     keys = stored(keys.join(met, "key"), "variants")
-    # A key proposes one partner per line, the earliest, so its work is linear in its lines.
+    # All lines under a key are one edit apart, so the earliest is partner enough.
     entire = F.col("kind") == "entire"
     earliest = keys.groupBy("key").agg(F.min(F.when(entire, F.col("place"))).alias("entire"),
                                        F.min(F.when(~entire, F.col("place"))).alias("edited"))

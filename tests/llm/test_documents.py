@@ -123,6 +123,16 @@ def test_lines_one_word_apart_go(spark):
     assert {r["doc_id"] for r in line_dedup.shorten_documents(docs).collect()} == {1, 2, 6}
 
 
+def test_lines_with_repeated_or_reordered_words_find_their_near_copy(spark):
+    long = words(6, 150)
+    lines = ["p p q q z z d e", "x x y y z z d e", "x x y y z z d f",
+             "b a c d e f g h i", "a b c d e f g h i", "a b c d e f g h i j",
+             " ".join(long), " ".join(long[:100] + long[101:]), " ".join(long[:70] + ["new"] + long[70:])]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    found = line_dedup.drop_repeated_lines(docs).where("removed IS NOT NULL").select("doc.doc_id").collect()
+    assert {r["doc_id"] for r in found} == {2, 5, 7, 8}
+
+
 def test_shards_are_exact_and_keep_every_row(odd_docs, odd_texts):
     rows = sharding.shuffle_into_shards(odd_docs.repartition(3), 5).select("doc.*", "place.*").collect()
     assert Counter((r["doc_id"], r["text"]) for r in rows) == Counter(odd_texts)
