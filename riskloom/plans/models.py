@@ -175,19 +175,26 @@ def train_window_bundle(spark: SparkSession, data_dir: str, version: str = "seq-
                         out_dir: str | None = None, kind: str = "lstm") -> ModelBundle:
     """Fit the sequence scorer: thinned windows of training users, legitimate
     windows capped at three per fraud window, robust scaling fitted on the
-    training users' windows, balanced class weights; threshold by best F1
-    on the test users' windows. ``kind`` is "lstm" (the light recurrent
-    preset: LSTM 32, dense 16, up to 25 epochs) or "logistic"."""
+    training users' windows, balanced class weights. A fifth of the training
+    users is held out: the threshold has the best F1 on all their windows. The
+    metrics cover all windows of the test users. ``kind`` is "lstm" (the light
+    recurrent preset: LSTM 32, dense 16, up to 25 epochs) or "logistic"."""
     reg = registry_row(spark, data_dir, version)
     base = int(reg["code_base"]) if reg is not None and reg["code_base"] is not None else 1
     clean = clean_payments(spark, data_dir)
-    feats = behaviour_features(clean, base)
-    windows = thin_windows(sliding_windows(feats, SEQUENCE_LENGTH, WIDTH))
-    users = user_split_of(clean).select("user_id", "split")
-    w = materialize(windows.join(users, "user_id"))
-    train = w.where(F.col("split") == "train")
+    users = user_split_of(clean)
+    inner = split_by_hash(users.where("split = 'train'").drop("split"), "user_id", "is_fraud_user", seed=43)
+    users = (users.where("split = 'test'").select("user_id", "split")
+             .unionByName(inner.select("user_id", F.when(F.col("split") == "test", "held out")
+                                       .otherwise("train").alias("split"))))
+    feats = materialize(behaviour_features(clean, base).join(users, "user_id"))
+
+    def windows_of(split: str) -> DataFrame:
+        return sliding_windows(feats.where(F.col("split") == split), SEQUENCE_LENGTH, WIDTH)
+
+    train = materialize(thin_windows(windows_of("train")))
     stats = fit_robust(train, WIDTH, col="seq", nested=True)
-    train = downsample(train.drop("split"))
+    train = downsample(train)
     n = train.groupBy("is_fraud").count().collect()
     sizes = {r["is_fraud"]: r["count"] for r in n}
     total = sum(sizes.values())
@@ -201,19 +208,23 @@ def train_window_bundle(spark: SparkSession, data_dir: str, version: str = "seq-
         model = LSTMModel(params, cfg)
     else:
         model = fit_window_model(train, reg=0.01)
-    test = w.where(F.col("split") == "test").withColumn("seq", scale_windows(F.col("seq"), stats))
-    scored = score_windows(model, test).select(F.lit("sequence").alias("model"), "score",
-                                               "is_fraud")
-    scored = materialize(scored)
-    best = M.best_f1_threshold(scored).first()
+
+    def scores_of(split: str) -> DataFrame:
+        windows = windows_of(split).withColumn("seq", scale_windows(F.col("seq"), stats))
+        return materialize(score_windows(model, windows).select(F.lit("sequence").alias("model"), "score", "is_fraud"))
+
+    chosen = M.best_f1_threshold(scores_of("held out")).first()
+    threshold = float(chosen["threshold"]) if chosen else 0.5
+    scored = scores_of("test")
+    best = M.confusion(scored, threshold).first()
     counts = scored.agg(F.count(F.lit(1)).alias("n"),
                         F.count_if(F.col("is_fraud") == 1).alias("p")).first()
-    metrics = {"threshold": best["threshold"], "test_rows": counts["n"],
+    metrics = {"threshold": threshold, "test_rows": counts["n"],
                "test_positives": counts["p"], "precision": best["precision"],
                "recall": best["recall"], "f1": best["f1"],
                "average_precision": M.average_precision(scored).first()["average_precision"],
                "roc_auc": M.roc_auc(scored).first()["roc_auc"]}
-    meta = BundleMeta("sequence", list(BEHAV26), float(best["threshold"]), base, stats,
+    meta = BundleMeta("sequence", list(BEHAV26), threshold, base, stats,
                       {"length": SEQUENCE_LENGTH, "kind": kind}, metrics, version)
     bundle = ModelBundle(meta, model)
     save_bundle(spark, bundle, out_dir or artifact_path(spark, data_dir, "window-bundle"))

@@ -56,9 +56,14 @@ def test_stacker_learns_the_informative_score(spark):
 
 def test_sequence_training_report(spark, data_root, scratch):
     from riskloom.plans.models import sequence_model_training
+    from riskloom.plans.sampling import user_split_of
+    from riskloom.sources.payments import clean_payments
     folder = os.path.join(data_root, "sf0.001")
     row = sequence_model_training(spark, folder, out_dir=os.path.join(scratch, "seq")).first()
-    assert row.test_rows > 0 and 0 <= row.test_positives <= row.test_rows
+    clean = clean_payments(spark, folder)
+    tested = clean.join(user_split_of(clean).where("split = 'test'"), "user_id")
+    assert row.test_rows == tested.count() > 0  # every payment ends a window
+    assert row.test_positives == tested.where("is_fraud = 1").count()
     for name in ("threshold", "precision", "recall", "f1", "average_precision"):
         value = getattr(row, name)
         assert value is None or 0.0 <= value <= 1.0
