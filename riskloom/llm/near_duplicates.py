@@ -105,21 +105,30 @@ def _tie(percent: int):
     return run
 
 
+def _centres(tables: DataFrame) -> DataFrame:
+    """The two members of each shared bucket that all its members are compared with."""
+    return (tables.groupBy("bucket")
+            .agg(F.count("*").alias("n"), F.min("set_id").alias("low"),
+                 F.max(F.struct("weight", "set_id"))["set_id"].alias("hub"))
+            .where("n > 1").select("bucket", F.array("low", "hub").alias("centres")))
+
+
 def _unsettled(tables: DataFrame, roots: DataFrame) -> DataFrame:
     """Cells ``(cell, set_id)`` in which all sets that meet but are not yet linked come together.
 
-    Buckets of two are settled, and so are those whose members are all linked. Buckets of
-    the same members count once. Large ones are cut into blocks, each pair of blocks a cell.
+    A bucket's centres were compared with all others and are left out; if the rest are all
+    linked, the bucket is settled. Buckets of the same members count once. Large ones are
+    cut into blocks, each pair of blocks a cell.
     """
-    members = tables.join(roots, "set_id", "left").select("bucket", "set_id", F.coalesce("root", "set_id").alias("root"))
+    rest = tables.join(_centres(tables), "bucket").where("NOT array_contains(centres, set_id)").select("bucket", "set_id")
+    members = rest.join(roots, "set_id", "left").select("bucket", "set_id", F.coalesce("root", "set_id").alias("root"))
     same = [F.sum(F.xxhash64("set_id", F.lit(seed)).cast("decimal(38,0)")).alias(f"told_{seed}") for seed in (0, 1)]
     open_ = (members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"), *same)
-             .where("n > 2 AND low != high").groupBy("n", "told_0", "told_1").agg(F.min("bucket").alias("bucket"))
+             .where("low != high").groupBy("n", "told_0", "told_1").agg(F.min("bucket").alias("bucket"))
              .select("bucket", F.ceil(F.col("n") / BLOCK_ROWS).alias("blocks")))
     own = F.pmod(F.xxhash64("set_id"), "blocks")
-    return (tables.join(open_, "bucket").withColumn("own", own)
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .where("blocks = 1 OR own != other")
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda x: (F.col("blocks") == 1) | (x != F.col("own")))
+    return (rest.join(open_, "bucket").withColumn("own", own).withColumn("other", F.explode(others))
             .select(F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "set_id"))
 
 
@@ -132,11 +141,7 @@ def _candidates(tables: DataFrame) -> DataFrame:
     however large it is, and links most members of a family; ``_unsettled`` finds
     the others.
     """
-    centres = (tables.groupBy("bucket")
-               .agg(F.count("*").alias("n"), F.min("set_id").alias("low"),
-                    F.max(F.struct("weight", "set_id"))["set_id"].alias("hub"))
-               .where("n > 1").select("bucket", F.array("low", "hub").alias("centres")))
-    return (tables.join(centres, "bucket")
+    return (tables.join(_centres(tables), "bucket")
             .select(F.col("set_id").alias("a"), F.explode("centres").alias("b"))
             .where("a != b").distinct())
 
