@@ -25,12 +25,13 @@ from riskloom.llm.stored import in_arrow, read_text_table, stored
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 85
-GROUPS, WIDTH = 12, 4
+TRAINING_PERCENT = 80
+GROUPS = 12
 BLOCK_ROWS = 512
 _COLUMNS = 4096
 
 
-def group_keys(hashes: np.ndarray, groups: int = GROUPS, width: int = WIDTH) -> np.ndarray:
+def group_keys(hashes: np.ndarray, width: int, groups: int = GROUPS) -> np.ndarray:
     """``2 * groups`` keys of a non-empty shingle set, each over ``width`` minhashes."""
     factors = seeded(2 * groups * width, 7)
     lowest = np.full(len(factors), 2**64 - 1, np.uint64)
@@ -41,18 +42,25 @@ def group_keys(hashes: np.ndarray, groups: int = GROUPS, width: int = WIDTH) ->
     return mix(rows.sum(axis=1, dtype=np.uint64) + np.arange(2 * groups, dtype=np.uint64))
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sizes, ids, keys = [], [], []
-        for hashes in shingle_sets(batch.column(1), SHINGLE_WORDS):
-            sizes.append(len(hashes))
-            ids.append(hashlib.blake2b(hashes.tobytes(), digest_size=16).digest()
-                       if len(hashes) else None)
-            keys.append(group_keys(hashes).view(np.int64) if len(hashes) else None)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()),
-             pa.array(ids, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
-            ["doc_id", "text_key", "n_shingles", "set_id", "keys"])
+def key_width(percent: int) -> int:
+    """The most minhashes a key can have so that similar sets share it half of the time."""
+    return max(w for w in range(1, 9) if w == 1 or (percent / 100) ** w >= 0.5)
+
+
+def _signatures(width: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, ids, keys = [], [], []
+            for hashes in shingle_sets(batch.column(1), SHINGLE_WORDS):
+                sizes.append(len(hashes))
+                ids.append(hashlib.blake2b(hashes.tobytes(), digest_size=16).digest()
+                           if len(hashes) else None)
+                keys.append(group_keys(hashes, width).view(np.int64) if len(hashes) else None)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()),
+                 pa.array(ids, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
+                ["doc_id", "text_key", "n_shingles", "set_id", "keys"])
+    return run
 
 
 def _similar(percent: int):
@@ -171,7 +179,7 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
     id links with nothing either: its ``component_id`` is null and it is kept.
     """
     rows = stored(in_arrow(docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")),
-                           _signatures,
+                           _signatures(key_width(percent)),
                            "doc_id long, text_key long, n_shingles long, set_id binary, "
                            "keys array<long>"), "signatures")
     sets = (rows.where("set_id IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_id")
@@ -208,12 +216,13 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
                     "text_key"))
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, percent: int = TRAINING_PERCENT) -> DataFrame:
     """One document of each group of near copies, with all its columns.
 
+    Texts count as near copies from a similarity of ``percent`` on.
     Repeated rows of equal id and text count as one document.
     """
-    kept = (near_duplicates(docs).where("kept")
+    kept = (near_duplicates(docs, percent).where("kept")
             .select(F.struct("doc_id", "text_key").alias("kept_key")).distinct())
     key = F.struct("doc_id", F.xxhash64("text").alias("text_key"))
     return (docs.select(F.struct("*").alias("doc"), key.alias("key"))

@@ -60,6 +60,15 @@ def test_one_of_each_group_stays_with_its_columns(odd_docs):
     assert ids[1] == 1 and ids[2] == ids[3] == ids[10] == 0 and ids[4] == 1 and ids[12] == 2
 
 
+def test_training_text_drops_copies_from_four_fifths_on(spark):
+    text = words(30, 104)
+    near = text[:50] + ["new"] + text[51:70] + ["new"] + text[71:]
+    assert 80 <= 100 * len(shingles(" ".join(text)) & shingles(" ".join(near))) / 110 < 85
+    docs = spark.createDataFrame([(1, " ".join(text)), (2, " ".join(near))], "doc_id long, text string")
+    assert [r["doc_id"] for r in near_duplicates.drop_near_duplicates(docs).collect()] == [1]
+    assert near_duplicates.drop_near_duplicates(docs, 85).count() == 2
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_duplicates.near_duplicates(none).count() == 0
