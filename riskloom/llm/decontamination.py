@@ -17,6 +17,7 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.llm.shingles import seeded, shingle_hashes, shingle_sets, text_slices, word_hashes
 from riskloom.llm.stored import in_arrow, read_text_table
@@ -127,13 +128,15 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame,
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item; a row without an id is judged on its own text.
+    """The documents that hold no benchmark item; every row is judged on its own text.
 
-    The leaking ids are few next to the documents, yet their number grows with
+    The leaking texts are few next to the documents, yet their number grows with
     the corpus, so the join is left to the optimiser.
     """
-    leaking = benchmark_leaks(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaking, "doc_id", "left_anti")
+    text_key = F.xxhash64("text")
+    leaking = (benchmark_leaks(docs.select(text_key.alias("doc_id"), "text"), benchmark)
+               .select(F.col("doc_id").alias("leaking_text")).distinct())
+    return docs.join(leaking, text_key == F.col("leaking_text"), "left_anti")
 
 
 def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,6 +87,13 @@ def test_leaked_items_are_found_inside_long_documents(spark, odd_docs):
     assert got == {(11, 1), (9, 5), (10, 5), (1, 6), (2, 6), (3, 6), (None, 6)}
 
 
+def test_leaking_rows_go_whatever_their_id(spark):
+    item, clean = " ".join(words(40, 30)), " ".join(words(41, 30))
+    docs = spark.createDataFrame([(None, item), (None, clean), (1, item), (1, clean), (2, None)], "doc_id long, text string")
+    kept = decontamination.drop_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert Counter((r["doc_id"], r["text"]) for r in kept.collect()) == Counter([(None, clean), (1, clean), (2, None)])
+
+
 def without_repeats(rows: list[tuple[int | None, str | None]]) -> Counter:
     texts = [(i if i is not None else 2**62, (t or "").encode()) for i, t in rows]
     first: dict[bytes, int] = {}
