@@ -96,12 +96,14 @@ def _running_sums(values: Column) -> Column:
     def total(part: Column) -> Column:
         return F.aggregate(part, F.lit(0), lambda a, b: a + b)
 
-    size = F.lit(_PREFIX_BLOCK)
-    blocks = F.transform(F.sequence(F.lit(0), F.floor(F.size(values) / size).cast("int")),
-                         lambda i: total(F.slice(values, i * size + 1, size)))
-    return _with(blocks, lambda sums: F.transform(values, lambda _, i: total(
-        F.slice(sums, F.lit(1), F.floor(i / size).cast("int")))
-        + total(F.slice(values, F.floor(i / size).cast("int") * size + 1, i % size + 1))))
+    def sums(values: Column) -> Column:
+        size = F.lit(_PREFIX_BLOCK)
+        blocks = F.transform(F.sequence(F.lit(0), F.floor(F.size(values) / size).cast("int")),
+                             lambda i: total(F.slice(values, i * size + 1, size)))
+        return _with(blocks, lambda blocks: F.transform(values, lambda _, i: total(
+            F.slice(blocks, F.lit(1), F.floor(i / size).cast("int")))
+            + total(F.slice(values, F.floor(i / size).cast("int") * size + 1, i % size + 1))))
+    return _with(values, sums)
 
 
 def located(text: Column, pattern: str) -> Column:
