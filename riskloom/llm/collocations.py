@@ -1,25 +1,28 @@
 """Phrases whose words occur together far more often than their parts would by chance.
 
-Phrases grow by one word a round. Words that occur often enough get ids in order of
-frequency, and neighbouring ids form pairs. As common ids are small, pairs fall into tiles
-of an id grid: a tile that many pairs of a block hit is counted by direct address in a
-dense array, and all other pairs are sorted. The frequent pairs are ranked in turn, and two
-of them that overlap make the next round's pair. A phrase can only be frequent if both its
-halves are, so little is left after two rounds.
+Phrases grow by one word a round. In each block of text, frequent words are ranked by how
+often they occur there, and neighbouring ranks form pairs. As common words have small ranks,
+pairs fall into tiles of a grid: a tile that many pairs hit is counted by direct address in a
+dense array, and all other pairs are sorted. Pairs are ranked in turn, and two of them that
+overlap make the next round's pair. Spark adds up the blocks' counts after each round.
+
+A phrase can only be frequent if both its halves are. Between rounds, tasks therefore get a
+bit map of the frequent phrases so far, of fixed size. It may let rare ones pass, which costs
+work but changes no count.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.blocks import (
-    block_numbers, listed_keys, packed, scattered, stored_blocks, unpacked, with_values,
-)
+from riskloom.llm.blocks import block_numbers, listed_keys, packed, stored_blocks, unpacked
 from riskloom.llm.shingles import SPACES, mix, text_slices, word_hashes
 from riskloom.llm.stored import in_arrow, read_text_table, stored
 
@@ -28,6 +31,8 @@ MAX_WORDS = 5
 REPORTED = 2000
 TILE = 1024       # ids along a tile's side
 TILED = 8 * TILE  # ids that may fall into dense tiles
+MAP_BITS = 28     # the bit map of frequent phrases takes 32 MB
+_MAP_ROW = 15     # bits of the places in one row of the map, as Spark builds it
 _ENDS = np.isin(np.arange(256), [*b".,;:!?", *range(10, 14)])
 
 
@@ -58,60 +63,84 @@ def count_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.n
     return np.concatenate([*keys, rest]), np.concatenate([*counts, n]), place
 
 
-def _without_long_gaps(sequence: np.ndarray) -> np.ndarray:
-    """``sequence`` with each run of gaps (-1) shortened to one."""
-    gap = sequence < 0
-    return sequence[~(gap & np.append(False, gap[:-1])[:len(gap)])].astype(np.int32)
+def _lang_hash(lang: str) -> int:
+    return int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest(), "little")
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of words: a sequence of places in the block's list, with gaps between pieces."""
+    """Blocks of words: a sequence of places in the block's list, with gaps (-1) between pieces."""
     numbers = block_numbers()
     for batch in batches:
         langs = batch.column(1).dictionary_encode()
         lang, names = langs.indices.to_numpy(), langs.dictionary.to_pylist()
+        lang_hashes = np.array([_lang_hash(name) for name in names], np.uint64)
         for row, data, offsets in text_slices(batch.column(0)):
             hashes, starts, ends, first = word_hashes(data, offsets, SPACES | _ENDS)
             if not len(hashes):
                 continue
             of = np.repeat(lang[row:row + len(offsets) - 1], np.diff(first))
-            distinct, sample, place, n = np.unique(mix(hashes + of.astype(np.uint64)), return_index=True,
-                                                   return_inverse=True, return_counts=True)
+            ids, sample, place, n = np.unique(mix(hashes + lang_hashes[of]), return_index=True,
+                                              return_inverse=True, return_counts=True)
             words = [data[a:b].tobytes().lower().decode() for a, b in zip(starts[sample], ends[sample])]
             breaks = np.append(0, np.cumsum(_ENDS[data]))
             apart = breaks[starts[1:]] != breaks[ends[:-1]]
             apart[first[(first > 0) & (first < len(starts))] - 1] = True
             sequence = np.insert(place, np.flatnonzero(apart) + 1, -1)
             keys = pa.StructArray.from_arrays(
-                [pa.array([names[i] for i in of[sample]]), pa.array(words), pa.array(n)], ["lang", "word", "n"])
+                [pa.array([names[i] for i in of[sample]]), pa.array(words), pa.array(ids.view(np.int64)), pa.array(n)],
+                ["lang", "word", "id", "n"])
+            state = packed(sequence=sequence.astype(np.int32), ids=ids, counts=n)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([next(numbers)]), pa.array([packed(sequence=sequence.astype(np.int32))], pa.binary()),
+                [pa.array([next(numbers)]), pa.array([state], pa.binary()),
                  pa.ListArray.from_arrays(pa.array([0, len(keys)], pa.int32()), keys)], ["block", "state", "keys"])
 
 
-def _count_longer(block: pa.Table, values: pa.Table) -> pa.Table:
-    """The next round's block: pairs of neighbouring frequent phrases."""
-    sequence = unpacked(block["state"])["sequence"]
-    ids = scattered(values, "id", int(sequence.max(initial=-1)) + 1, -1)
-    # Ranks within the block keep the order of frequency and are small.
-    ranked = np.unique(ids[ids >= 0])
-    rank = np.append(np.where(ids < 0, -1, np.searchsorted(ranked, ids)), -1)[sequence]
-    first, second = rank[:-1], rank[1:]
-    pair = (first >= 0) & (second >= 0)
-    keys, counts, place = count_pairs(first[pair], second[pair])
-    following = np.full(len(pair), -1, np.int64)
-    following[pair] = place
-    listed = pa.StructArray.from_arrays(
-        [pa.array(ranked[keys >> 32]), pa.array(ranked[keys & 0xFFFFFFFF]), pa.array(counts)], ["first", "second", "n"])
-    return pa.table([block["block"], pa.array([packed(sequence=_without_long_gaps(following))], pa.binary()),
-                     pa.ListArray.from_arrays(pa.array([0, len(listed)], pa.int32()), listed)],
-                    ["block", "state", "keys"])
-
-
-def _ranked(phrases: DataFrame, *key: str) -> DataFrame:
-    """Ids that rise as counts fall; they have gaps, so no task numbers all phrases."""
-    ordered = phrases.orderBy(F.desc("count"), *key)
-    return stored(ordered.withColumn("id", F.monotonically_increasing_id()), "phrases")
+def pair_ids(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The id of a phrase from those of its first and of its last words."""
+    return mix(first * np.uint64(0x9E3779B97F4A7C15) + mix(second + np.uint64(1)))
+
+
+def _frequent(bits: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Whether each id may be that of a frequent phrase."""
+    place = (ids & np.uint64(2**MAP_BITS - 1)).astype(np.int64)
+    return bits[place >> 3] >> (place & 7).astype(np.uint8) & 1 > 0
+
+
+def _count_phrases(size: int, sent: Broadcast):
+    """Phrases of ``size`` words whose shorter phrases may all be frequent."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                state = unpacked(batch.column(0).slice(i, 1))
+                sequence, ids, counts = state["sequence"], state["ids"], state["counts"]
+                for longer in range(2, size + 1):
+                    # Rank by frequency; rare phrases become gaps, and a run of gaps one gap.
+                    order = np.argsort(-counts, kind="stable")
+                    order = order[_frequent(sent.value, ids[order])]
+                    rank = np.full(len(ids) + 1, -1, np.int64)
+                    rank[order] = np.arange(len(order))
+                    sequence, ids = rank[sequence], ids[order]
+                    sequence = sequence[(sequence >= 0) | np.append(True, sequence[:-1] >= 0)[:len(sequence)]]
+                    first, second = sequence[:-1], sequence[1:]
+                    pair = (first >= 0) & (second >= 0)
+                    keys, counts, place = count_pairs(first[pair], second[pair])
+                    halves = ids[keys >> 32], ids[keys & 0xFFFFFFFF]
+                    sequence = np.full(len(pair), -1, np.int64)
+                    sequence[pair] = place
+                    ids = pair_ids(*halves)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x.view(np.int64)) for x in (ids, *halves, counts)], ["id", "first", "second", "n"])
+    return run
+
+
+def _add_to_map(bits: np.ndarray, phrases: DataFrame) -> None:
+    """Mark the ids of ``phrases``; Spark builds the map's rows, so what comes back is bounded."""
+    place = F.col("id").bitwiseAND(F.lit(2**MAP_BITS - 1))
+    rows = (phrases.groupBy(F.shiftright(place, _MAP_ROW).alias("row"))
+            .agg(F.bitmap_construct_agg(place.bitwiseAND(F.lit(2**_MAP_ROW - 1))).alias("bits")).toLocalIterator())
+    size = 2**_MAP_ROW // 8
+    for row in rows:
+        bits[row["row"] * size:(row["row"] + 1) * size] |= np.frombuffer(row["bits"], np.uint8)
 
 
 def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS) -> DataFrame:
@@ -125,30 +154,27 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int
     contains it. Such phrases of ``max_words + 1`` words are not looked for.
     """
     texts = docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang"))
-    schema = "block long, state binary, keys array<struct<{}, n: long>>"
-    blocks = stored_blocks(in_arrow(texts, _count_words, schema.format("lang: string, word: string")), "words")
-    words = stored(listed_keys(blocks).groupBy("lang", "word").agg(F.sum("n").alias("count")), "words")
+    blocks = stored_blocks(in_arrow(
+        texts, _count_words, "block long, state binary, keys array<struct<lang: string, word: string, id: long, n: long>>"), "words")
+    words = stored(listed_keys(blocks).groupBy("lang", "word", "id").agg(F.sum("n").alias("count")), "words")
     totals = words.groupBy("lang").agg(F.sum("count").alias("n"))
-    known = _ranked(words.where(F.col("count") >= min_count).select(
-        "lang", F.col("word").alias("phrase"), "count", F.array("count").alias("starts"),
-        F.array("count").alias("ends")), "lang", "phrase")
-    values = listed_keys(blocks).join(known.select("lang", F.col("phrase").alias("word"), "id"), ["lang", "word"])
-    found = []
+    known = words.where(F.col("count") >= min_count).select(
+        "id", "lang", F.col("word").alias("phrase"), "count", F.array("count").alias("starts"), F.array("count").alias("ends"))
+    bits, found = np.zeros(2**MAP_BITS // 8, np.uint8), []
     for size in range(2, max_words + 1):
-        blocks = stored_blocks(with_values(blocks.select("block", "state"), values.select("block", "at", "id"), _count_longer,
-                                           schema.format("first: long, second: long")), "pairs")
-        pairs = (listed_keys(blocks).groupBy("first", "second").agg(F.sum("n").alias("count"))
-                 .where(F.col("count") >= min_count))
+        _add_to_map(bits, known)
+        sent = docs.sparkSession.sparkContext.broadcast(bits)
+        pairs = (in_arrow(blocks.select("state"), _count_phrases(size, sent), "id long, first long, second long, n long")
+                 .groupBy("id", "first", "second").agg(F.sum("n").alias("count")).where(F.col("count") >= min_count))
         head = known.select(F.col("id").alias("first"), "lang", F.col("phrase").alias("head"), "starts")
         tail = known.select(F.col("id").alias("second"), F.substring_index("phrase", " ", -1).alias("tail"), "ends")
-        longer = _ranked(pairs.join(head, "first").join(tail, "second").select(
-            "first", "second", "lang", F.concat_ws(" ", "head", "tail").alias("phrase"), "count",
+        longer = stored(stored(pairs, "pairs").join(head, "first").join(tail, "second").select(
+            "id", "first", "second", "lang", F.concat_ws(" ", "head", "tail").alias("phrase"), "count",
             F.array_append("starts", F.col("count")).alias("starts"),
-            F.array_append("ends", F.col("count")).alias("ends")), "lang", "phrase")
+            F.array_append("ends", F.col("count")).alias("ends")), "phrases")
         if size > 2:
             found.append(_with_longer(known, size - 1, longer))
         known = longer
-        values = listed_keys(blocks).join(known.select("first", "second", "id"), ["first", "second"])
     found.append(known.withColumns({"words": F.lit(max_words), "longer": F.lit(None).cast("long")}))
     columns = ["lang", "phrase", "words", "count", "starts", "ends", "longer"]
     every = found[0].select(columns)
