@@ -39,7 +39,13 @@ def packed(**arrays: np.ndarray) -> bytes:
     return file.getvalue()
 
 
-def unpacked(column: pa.ChunkedArray) -> dict[str, np.ndarray]:
+def joined_runs(pool: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The runs of ``pool`` that begin at ``starts``, laid end to end."""
+    before = np.cumsum(lengths) - lengths
+    return pool[np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))]
+
+
+def unpacked(column: pa.ChunkedArray | pa.Array) -> dict[str, np.ndarray]:
     """The arrays of a block; ``column`` holds its one row."""
     return dict(np.load(io.BytesIO(column[0].as_py())))
 

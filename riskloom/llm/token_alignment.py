@@ -13,21 +13,24 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.blocks import (
-    block_numbers, listed_keys, packed, scattered, stored_blocks, unpacked, with_values,
+    block_numbers, joined_runs, listed_keys, packed, scattered, stored_blocks, unpacked, with_values,
 )
 from riskloom.llm.shingles import mix, seeded, text_slices
-from riskloom.llm.stored import in_arrow, read_text_table
+from riskloom.llm.stored import in_arrow, read_text_table, stored
 
 REMEMBERED_WORDS = 500_000
+LEARNED_AT_ONCE = 20_000
+SENT_PAIRS = 4_000_000  # up to this many linked pairs of ids, every task gets all their counts
 SPACE = 32
 _LETTER = seeded(256, 11)
 _ASCII_SPACES = np.isin(np.arange(256), [*range(9, 14), *range(28, 33)])
@@ -70,8 +73,22 @@ def _byte_values() -> dict[str, int]:
     return {chr(c): b for b, c in [*zip(shown, shown), *zip(hidden, range(256, 512))]}
 
 
+class _Vocabulary:
+    """The bytes of each id, and its number as text with a separator after it."""
+
+    def __init__(self, tokens: list[bytes]):
+        self.lengths = np.array([len(t) for t in tokens], np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
+
+
 class WordAlignments:
-    """Aligned tokens of words, looked up by the words' 64-bit hashes; emptied when full."""
+    """Aligned tokens of words, looked up by the words' 64-bit hashes; emptied when full.
+
+    ``texts`` holds the words' groups as text, ``links`` their linked ids (A's above B's).
+    A row of ``words`` has a word's number of A tokens, B tokens and links, its bytes of
+    text, and where its links and text begin; words that a tokenizer changes have -1 tokens.
+    """
 
     def __init__(self, byte_level_json: str, piece_model: bytes):
         from sentencepiece import SentencePieceProcessor
@@ -80,60 +97,80 @@ class WordAlignments:
         self.a = Tokenizer.from_str(byte_level_json)
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_proto=piece_model)
-        value, vocabulary = _byte_values(), self.a.get_vocab()
+        value, tokens = _byte_values(), self.a.get_vocab()
         special = {t["content"] for t in json.loads(byte_level_json)["added_tokens"]}
-        self.a_bytes = {i: token.encode() if token in special else bytes(value[c] for c in token)
-                        for token, i in vocabulary.items()}
+        a_bytes = [b""] * (max(tokens.values()) + 1)
+        for token, i in tokens.items():
+            a_bytes[i] = token.encode() if token in special else bytes(value[c] for c in token)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.vocab_size())]
         if any("▁" in piece.lstrip("▁") for piece in pieces):
             raise ValueError("the piece vocabulary joins words, so words cannot be aligned one by one")
-        self.b_bytes = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
-                        for i, piece in enumerate(pieces)]
+        b_bytes = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
+                   for i, piece in enumerate(pieces)]
+        self.vocabularies = _Vocabulary(a_bytes), _Vocabulary(b_bytes)
+        self.numbers = _Vocabulary([f"{i},".encode() for i in range(max(len(a_bytes), len(b_bytes)))])
         self.forget()
 
     def forget(self) -> None:
-        self.place: dict[int, int] = {}
-        self.texts: list[bytes] = []
-        self.links: list[np.ndarray] = []
-        self.sizes: list[tuple[int, int]] = []
-
-    def _learn(self, hashes: list[int], words: list[str]) -> None:
-        a = [e.ids for e in self.a.encode_batch_fast(words, add_special_tokens=False)]
-        b = self.b.encode([word[1:] for word in words], num_threads=1)
-        whole = [b"".join(map(self.a_bytes.get, x)) == word.encode() == b"".join(map(self.b_bytes.__getitem__, y))
-                 for word, x, y in zip(words, a, b)]
-        a, b = ([ids if ok else [] for ids, ok in zip(side, whole)] for side in (a, b))
-        ids = [np.fromiter(chain.from_iterable(side), np.int64) for side in (a, b)]
-        ends = [np.cumsum([len(of[i]) for i in side], dtype=np.int64)
-                for side, of in zip(ids, (self.a_bytes, self.b_bytes))]
-        starts = [np.append(0, side)[:-1] for side in ends]
-        a_groups, b_groups = token_groups(starts[0], ends[0], starts[1], ends[1])
-        a_last, b_last = (np.append(g[1:] != g[:-1], True)[:len(g)] for g in (a_groups, b_groups))
-        pairs = ids[0][a_last] << 32 | ids[1][b_last]
-        cut_a, cut_b = np.flatnonzero(a_last) + 1, np.flatnonzero(b_last) + 1
-        texts = [",".join(map(str, x)) + "|" + ",".join(map(str, y)) + ";" for x, y in
-                 zip(np.split(ids[0], cut_a[:-1]), np.split(ids[1], cut_b[:-1]))] if len(pairs) else []
-        lengths = np.array([(len(x), len(y)) for x, y in zip(a, b)], np.int64)
-        # A word's groups: those up to its last token less those before it.
-        until = np.append(-1, a_groups)[np.cumsum(lengths[:, 0])] + 1
-        begin = 0
-        for key, end, size, ok in zip(hashes, until.tolist(), lengths.tolist(), whole):
-            self.place[key] = len(self.texts)
-            self.texts.append("".join(texts[begin:end]).encode())
-            self.links.append(pairs[begin:end])
-            self.sizes.append(size if ok else (-1, -1))
-            begin = end
-
-    def find(self, hashes: np.ndarray, words: list[memoryview]) -> list[int]:
-        """The places of distinct words in ``texts``, ``links`` and ``sizes``."""
-        keys = hashes.tolist()
-        new = [i for i, key in enumerate(keys) if key not in self.place]
-        if len(self.place) + len(new) > REMEMBERED_WORDS:
+        self.known = np.empty(0, np.uint64)
+        self.words = np.empty((0, 6), np.int64)
+        self.texts = np.empty(0, np.uint8)
+        self.links = np.empty(0, np.int64)
+
+    def _tokens(self, words: list[bytes]) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
+        """Both sides' ids, the word of each id, and whether a word's tokens spell it on both sides."""
+        texts, n = [word.decode() for word in words], len(words)
+        coded = ([e.ids for e in self.a.encode_batch_fast(texts, add_special_tokens=False)],
+                 self.b.encode([text[1:] for text in texts], num_threads=1))
+        ids = [np.fromiter(chain.from_iterable(side), np.int64) for side in coded]
+        of = [np.repeat(np.arange(n), np.fromiter(map(len, side), np.int64, n)) for side in coded]
+        sizes = np.fromiter(map(len, words), np.int64, n)
+        as_long = np.ones(n, bool)
+        for v, i, w in zip(self.vocabularies, ids, of):
+            as_long &= np.bincount(w, v.lengths[i], n) == sizes
+        letters = np.frombuffer(b"".join(words), np.uint8)[np.repeat(as_long, sizes)]
+        letter_of, same = np.repeat(np.arange(n), sizes * as_long), as_long.copy()
+        for v, i, w in zip(self.vocabularies, ids, of):
+            i = i[as_long[w]]
+            same[letter_of[joined_runs(v.bytes, v.starts[i], v.lengths[i]) != letters]] = False
+        return [i[same[w]] for i, w in zip(ids, of)], [w[same[w]] for w in of], same
+
+    def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
+        """Align words that are new; ``hashes`` is sorted."""
+        ids, of, same = self._tokens(words)
+        lengths = [v.lengths[i] for v, i in zip(self.vocabularies, ids)]
+        ends = [np.cumsum(x) for x in lengths]
+        groups = token_groups(ends[0] - lengths[0], ends[0], ends[1] - lengths[1], ends[1])
+        last = [np.append(g[1:] != g[:-1], True)[:len(g)] for g in groups]
+
+        def total(of: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
+            return np.bincount(of, weights, len(words)).astype(np.int64)
+        # The groups as text: A's numbers, then B's, each with the separator that follows it.
+        side = np.repeat([0, 1], [len(ids[0]), len(ids[1])])
+        order = np.lexsort((side, np.concatenate(groups)))
+        number = np.concatenate(ids)[order]
+        digits = self.numbers.lengths[number]
+        text = joined_runs(self.numbers.bytes, self.numbers.starts[number], digits)
+        text[np.cumsum(digits) - 1] = np.where(np.concatenate(last)[order], np.where(side[order], ord(";"), ord("|")), ord(","))
+        n_links, n_bytes = total(of[0][last[0]]), total(np.concatenate(of)[order], digits)
+        rows = np.stack([np.where(same, total(of[0]), -1), total(of[1]), n_links, n_bytes,
+                         len(self.links) + np.cumsum(n_links) - n_links, len(self.texts) + np.cumsum(n_bytes) - n_bytes], 1)
+        at = np.searchsorted(self.known, hashes)
+        self.known, self.words = np.insert(self.known, at, hashes), np.insert(self.words, at, rows, 0)
+        self.links = np.append(self.links, ids[0][last[0]] << 32 | ids[1][last[1]])
+        self.texts = np.append(self.texts, text)
+
+    def find(self, hashes: np.ndarray, word: Callable[[int], bytes]) -> np.ndarray:
+        """The rows of ``words`` for distinct sorted hashes; ``word(i)`` gives the i-th word."""
+        new = ~np.isin(hashes, self.known, assume_unique=True)
+        if len(self.known) + new.sum() > REMEMBERED_WORDS:
             self.forget()
-            new = range(len(keys))
-        if new:
-            self._learn([keys[i] for i in new], [bytes(words[i]).decode() for i in new])
-        return [self.place[key] for key in keys]
+            new[:] = True
+        missing = np.flatnonzero(new)
+        for begin in range(0, len(missing), LEARNED_AT_ONCE):
+            part = missing[begin:begin + LEARNED_AT_ONCE]
+            self._learn(hashes[part], [word(i) for i in part])
+        return self.words[np.searchsorted(self.known, hashes)]
 
 
 _remembered: dict[int, WordAlignments] = {}
@@ -161,6 +198,7 @@ def _totals(values: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def _align_words(byte_level_json: str, piece_model: bytes):
+    """Blocks of documents as sequences of distinct aligned words, with the ids these link."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, numbers = _word_alignments(byte_level_json, piece_model), block_numbers()
         for batch in batches:
@@ -169,22 +207,19 @@ def _align_words(byte_level_json: str, piece_model: bytes):
                 offsets = offsets + np.arange(len(offsets))
                 starts = space_led_words(data, offsets)
                 distinct, sample, word = np.unique(_hashes(data, starts), return_index=True, return_inverse=True)
-                ends, view = np.append(starts, len(data))[1:], memoryview(data)
-                at = known.find(distinct, [view[starts[i]:ends[i]] for i in sample])
-                sizes = np.array([known.sizes[i] for i in at])
+                a, b = starts[sample], np.append(starts, len(data))[1:][sample]
+                words = known.find(distinct, lambda i: data[a[i]:b[i]].tobytes())
                 first = np.searchsorted(starts, offsets)
-                usable = np.repeat(_totals(sizes[word, 0] < 0, first) == 0, np.diff(first))
+                usable = np.repeat(_totals(words[word, 0] < 0, first) == 0, np.diff(first))
                 word, first = word[usable], np.append(0, np.cumsum(usable))[first]
-                links = [known.links[i] for i in at]
-                n_links = np.array([len(x) for x in links])
-                times = np.repeat(np.bincount(word, minlength=len(at)), n_links)
-                pairs, link = np.unique(np.concatenate(links), return_inverse=True)
-                counts = np.bincount(link, times, len(pairs)).astype(np.int64)
-                texts = [known.texts[i] for i in at]
-                state = packed(first=first, word=word.astype(np.int32), sizes=sizes, link=link.astype(np.int32), n_links=n_links,
-                               texts=np.frombuffer(b"".join(texts), np.uint8), lengths=np.array([len(x) for x in texts]))
+                pairs, link = np.unique(joined_runs(known.links, words[:, 4], words[:, 2]), return_inverse=True)
+                times = np.repeat(np.bincount(word, minlength=len(words)), words[:, 2])
                 keys = pa.StructArray.from_arrays(
-                    [pa.array(pairs >> 32), pa.array(pairs & 0xFFFFFFFF), pa.array(counts)], ["a", "b", "n"])
+                    [pa.array(pairs >> 32), pa.array(pairs & 0xFFFFFFFF),
+                     pa.array(np.bincount(link, times, len(pairs)).astype(np.int64))], ["a", "b", "n"])
+                state = packed(first=first, word=word.astype(np.int32), sizes=words[:, :4].astype(np.int32),
+                               link=link.astype(np.int32), pairs=pairs,
+                               texts=joined_runs(known.texts, words[:, 5], words[:, 3]))
                 ids = batch.column(0).slice(row, len(offsets) - 1).cast(pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([next(numbers)]), pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
@@ -193,27 +228,39 @@ def _align_words(byte_level_json: str, piece_model: bytes):
     return run
 
 
-def _count_links(block: pa.Table, values: pa.Table) -> pa.Table:
-    """The documents of a block, with what the corpus says about their links."""
-    s = unpacked(block["state"])
-    first, word, n_links = s["first"], s["word"], s["n_links"]
-    size = int(s["link"].max(initial=-1)) + 1
+def _documents(doc_ids: pa.Array, state: dict[str, np.ndarray], count: np.ndarray, best: np.ndarray) -> pa.RecordBatch:
+    """A block's documents, given the corpus-wide count of each linked pair and whether it leads."""
+    first, word, link = state["first"], state["word"], state["link"]
+    n_a, n_b, n_links, n_bytes = state["sizes"].astype(np.int64).T
     of_word = np.append(0, np.cumsum(n_links))
-    counts, best = (_totals(scattered(values, c, size, 0)[s["link"]], of_word) for c in ("count", "best"))
-    n_a, n_b, n_groups, n_best, count_sum, n_bytes = (
-        _totals(x[word], first) for x in (s["sizes"][:, 0], s["sizes"][:, 1], n_links, best, counts, s["lengths"]))
-    # Lay the words' groups end to end; a text's last separator goes.
-    lengths = s["lengths"][word]
-    begin = (np.cumsum(s["lengths"]) - s["lengths"])[word]
-    text = s["texts"][np.repeat(begin - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())].tobytes()
-    ends = np.cumsum(n_bytes)
-    groups = [text[end - n:end - 1].decode() if n else "" for end, n in zip(ends.tolist(), n_bytes.tolist())]
-    return pa.table([block["doc_ids"].combine_chunks().flatten(), *map(pa.array, (n_a, n_b, n_groups, n_best, count_sum)),
-                     pa.array(groups, pa.string())],
-                    ["doc_id", "n_a", "n_b", "n_groups", "n_best", "count_sum", "groups"])
-
-
-def align_tokenizers(docs: DataFrame, byte_level_json: str, piece_model: bytes) -> DataFrame:
+    totals = [_totals(x[word], first) for x in
+              (n_a, n_b, n_links, _totals(best[link], of_word), _totals(count[link], of_word), n_bytes)]
+    text = joined_runs(state["texts"], (np.cumsum(n_bytes) - n_bytes)[word], n_bytes[word]).tobytes()
+    # A text's last separator goes.
+    groups = [text[end - n:end - 1].decode() if n else "" for end, n in
+              zip(np.cumsum(totals[-1]).tolist(), totals[-1].tolist())]
+    return pa.RecordBatch.from_arrays([doc_ids, *map(pa.array, totals[:-1]), pa.array(groups, pa.string())],
+                                      ["doc_id", "n_a", "n_b", "n_groups", "n_best", "count_sum", "groups"])
+
+
+def _with_own_counts(block: pa.Table, values: pa.Table) -> pa.Table:
+    state = unpacked(block["state"])
+    count, best = (scattered(values, c, len(state["pairs"]), 0) for c in ("count", "best"))
+    return pa.Table.from_batches([_documents(block["doc_ids"].combine_chunks().flatten(), state, count, best)])
+
+
+def _with_all_counts(sent: Broadcast):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs, count, best = sent.value
+        for batch in batches:
+            for i in range(len(batch)):
+                state = unpacked(batch.column("state").slice(i, 1))
+                at = np.searchsorted(pairs, state["pairs"])
+                yield _documents(batch.column("doc_ids").slice(i, 1).flatten(), state, count[at], best[at])
+    return run
+
+
+def align_tokenizers(docs: DataFrame, byte_level_json: str, piece_model: bytes, sent_pairs: int = SENT_PAIRS) -> DataFrame:
     """Align two tokenizations of every text and weigh the links between their ids.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Both tokenizers read
@@ -222,7 +269,11 @@ def align_tokenizers(docs: DataFrame, byte_level_json: str, piece_model: bytes)
     corpus-wide counts of its links added up; and ``n_best``, its links with the highest
     count among those of the same B id. Null and empty texts, and texts that a tokenizer
     changes, have no tokens. Repeated rows count as often as they occur.
+
+    Up to ``sent_pairs`` different links, every task gets all counts; beyond, each block of
+    documents is sent those of its own links.
     """
+    schema = "doc_id long, n_a long, n_b long, n_groups long, n_best long, count_sum long, groups string"
     blocks = stored_blocks(in_arrow(
         docs.select("doc_id", "text"), _align_words(byte_level_json, piece_model),
         "block long, doc_ids array<long>, state binary, keys array<struct<a: long, b: long, n: long>>"), "aligned")
@@ -230,10 +281,14 @@ def align_tokenizers(docs: DataFrame, byte_level_json: str, piece_model: bytes)
     pairs = keys.groupBy("a", "b").agg(F.sum("n").alias("count"))
     # One row per id of the second vocabulary.
     highest = pairs.groupBy("b").agg(F.max("count").alias("highest"))
-    judged = pairs.join(highest, "b").select("a", "b", "count", (F.col("count") == F.col("highest")).cast("long").alias("best"))
-    values = keys.join(judged, ["a", "b"]).select("block", "at", "count", "best")
-    return with_values(blocks.select("block", "doc_ids", "state"), values, _count_links,
-                       "doc_id long, n_a long, n_b long, n_groups long, n_best long, count_sum long, groups string")
+    judged = stored(pairs.join(highest, "b").select(
+        "a", "b", "count", (F.col("count") == F.col("highest")).cast("long").alias("best")), "links")
+    if judged.count() > sent_pairs:
+        values = keys.join(judged, ["a", "b"]).select("block", "at", "count", "best")
+        return with_values(blocks.select("block", "doc_ids", "state"), values, _with_own_counts, schema)
+    table = judged.select(F.shiftleft("a", 32).bitwiseOR(F.col("b")).alias("pair"), "count", "best").toArrow().sort_by("pair")
+    sent = docs.sparkSession.sparkContext.broadcast(tuple(column.to_numpy() for column in table.columns))
+    return in_arrow(blocks.select("doc_ids", "state"), _with_all_counts(sent), schema)
 
 
 def read_tokenizers(folder: str | None = None, byte_level: str = "byte_bpe_50k.json",

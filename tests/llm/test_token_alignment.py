@@ -71,8 +71,9 @@ def test_groups_links_and_counts_match_a_plain_scan(spark, odd_texts, tokenizers
                   sum(count[x] == highest[x[1]] for x in links), sum(count[x] for x in links),
                   ";".join(",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in groups))] += 1
     docs = spark.createDataFrame([(i, t, None, "s", 0, "k") for i, t in rows], SCHEMA).repartition(3)
-    got = Counter(tuple(r) for r in token_alignment.align_tokenizers(docs, *tokenizers).collect())
-    assert got == expected
+    for sent_pairs in (10**6, 0):
+        found = token_alignment.align_tokenizers(docs, *tokenizers, sent_pairs=sent_pairs)
+        assert Counter(tuple(r) for r in found.collect()) == expected
     assert sum(1 for groups in wanted if not groups) == 5  # null twice, empty, and two texts with a changed character
 
 
