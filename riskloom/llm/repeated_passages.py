@@ -2,7 +2,7 @@
 
 Every string of ``length`` bytes falls to the smallest hash among its short
 substrings, so neighbouring strings form runs and equal strings meet under one key.
-Runs that repeat whole are settled by their hash. Where runs under one key overlap
+Runs that repeat whole are settled by a second hash of 64 bits over all their bytes. Where runs under one key overlap
 only in part, a Burrows-Wheeler transform of their texts is built, and its intervals
 are extended backwards breadth first: after ``length`` steps, suffixes that still
 share an interval share that many bytes.
@@ -26,7 +26,7 @@ KEY_BYTES = 16
 BUCKET_BYTES = 8_000_000
 TRANSFORMS_PER_BUCKET = 4  # a transform that fits a processor's cache is built faster
 _LAST_ID = 2**63 - 1
-_RUN = np.dtype([("key", "<u8"), ("run", "<u4"), ("doc_id", "<i8"), ("text_key", "<i4"),
+_RUN = np.dtype([("key", "<u8"), ("run", "<u8"), ("doc_id", "<i8"), ("text_key", "<i4"),
                  ("start", "<i4"), ("n", "<u1")])
 
 
@@ -89,7 +89,7 @@ def _send_runs(buckets: int, length: int):
                 keys, told, starts, n = passage_runs(data, offsets, length)
                 text = np.searchsorted(offsets, starts, "right") - 1
                 runs = np.empty(len(keys), _RUN)
-                for name, values in zip(_RUN.names, (keys, told & np.uint64(2**32 - 1), ids[row + text], text_keys[row + text],
+                for name, values in zip(_RUN.names, (keys, told, ids[row + text], text_keys[row + text],
                                                      starts - offsets[text], n)):
                     runs[name] = values
                 bucket = (mix(keys) % np.uint64(buckets)).astype(np.int64)
