@@ -28,8 +28,8 @@ from riskloom.llm.blocks import (
 from riskloom.llm.shingles import mix, seeded, text_slices
 from riskloom.llm.stored import in_arrow, read_text_table, stored
 
-REMEMBERED_WORDS = 500_000
-LEARNED_AT_ONCE = 20_000
+REMEMBERED_WORDS = 250_000
+LEARNED_AT_ONCE = 5_000
 SENT_PAIRS = 4_000_000  # up to this many linked pairs of ids, every task gets all their counts
 SPACE = 32
 _LETTER = seeded(256, 11)
