@@ -80,16 +80,14 @@ def _fired(row: Column, seq: Column) -> Column:
 
 
 def live_reason(row: Column, seq: Column, b: Column, flagged: Column, amount: Column) -> Column:
-    """'Flagged by <models>[+High amount]', or the blend score when no model
-    fired; 'Legitimate transaction' when not flagged; null without a blend."""
-    fired = _fired(row, seq)
-    high = F.coalesce(amount, F.lit(0.0)) > HIGH_AMOUNT
-    by = F.concat(F.lit("Flagged by "), fired,
-                  F.when(high, F.lit("+High amount")).otherwise(F.lit("")))
-    score = F.concat(F.lit("Model score "), percent(b, 1))
+    """'Flagged by ' and what applies of the two models and a high amount, else the
+    blend score; 'Legitimate transaction' when not flagged; null without a blend."""
+    high = F.when(amount > HIGH_AMOUNT, F.lit("High amount"))
+    by = F.concat_ws("+", F.when(row >= ROW_FLAG, F.lit("XGBoost")), F.when(seq >= SEQ_FLAG, F.lit("LSTM")), high)
     return (F.when(flagged.isNull(), F.lit(None).cast("string"))
             .when(~flagged, F.lit("Legitimate transaction"))
-            .when(fired != "", by).otherwise(score))
+            .when(by != "", F.concat(F.lit("Flagged by "), by))
+            .otherwise(F.concat(F.lit("Model score "), percent(b, 1))))
 
 
 def report_reason(row: Column, seq: Column, b: Column, flagged: Column, amount: Column,

@@ -56,3 +56,11 @@ def test_formats_round_half_up(spark):
     assert got[0].r == "₹1,234.50" and got[1].r == "₹0.00"
     assert got[0].p == "54.7%" and got[1].p == "12.5%"
     assert got[1].x == 0.13
+
+
+def test_a_high_amount_alone_is_a_reason(spark):
+    df = spark.createDataFrame([(0.9, 0.9, 25000.0), (0.6, None, 25000.0), (0.6, None, 500.0), (0.6, None, None)],
+                               "r double, s double, a double")
+    got = df.select(D.live_reason(F.col("r"), F.col("s"), F.lit(0.6), F.lit(True), F.col("a")).alias("reason")).collect()
+    assert [r.reason for r in got] == ["Flagged by XGBoost+LSTM+High amount", "Flagged by High amount",
+                                       "Model score 60.0%", "Model score 60.0%"]
