@@ -26,6 +26,7 @@ from riskloom.operators.ranking import hash_rank
 from riskloom.operators.recurrent import LSTMConfig, LSTMModel, fit_lstm
 from riskloom.operators.scaling import fit_robust, scale_windows
 from riskloom.operators.sequences import sliding_windows
+from riskloom.operators.tuning import with_class_weights
 from riskloom.plans.behaviour import behaviour_features
 from riskloom.plans.ledger import amount_statistics, ledger_row_features
 from riskloom.plans.sampling import class_weights_of, split_by_hash, stratified_split_of, user_split_of
@@ -367,7 +368,7 @@ def leaky_columns(ledger: DataFrame) -> dict:
         "hasBalanceError": ((err_o != 0) | (err_d != 0)).cast("int"),
         "amountToBalanceRatioOrig": a / (ob + 1),
         "amountToBalanceRatioDest": a / (od + 1),
-        "balanceChangePercOrig": (ob - nb) / (ob + 1) * 100,
+        "balanceChangePercOrig": (nb - ob) / (ob + 1),
         "origBalanceZero": (ob == 0).cast("int"),
         "destBalanceZero": (od == 0).cast("int"),
         "origNewBalanceZero": (nb == 0).cast("int"),
@@ -388,13 +389,13 @@ def leakage_audit(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFra
     base = feats.select("row_id", F.col("isFraud").cast("int").alias("is_fraud"),
                         *[F.col(c).cast("double").alias(c) for c in all_cols])
     split = split_by_hash(base, "row_id", "is_fraud", test=0.30, seed=seed)
-    split = materialize(split.withColumn("weight", F.lit(1.0)))
+    split = materialize(split)
     rows = []
     quick = {"trees": 100, "depth": 4, "learning_rate": 0.1, "subsample": 1.0, "colsample": "all"}
     for name, cols in sets.items():
         data = split.withColumn("features", F.array(*[F.coalesce(F.col(c), F.lit(0.0))
                                                       for c in cols]))
-        model = fit_row_model(data.where(F.col("split") == "train"), quick)
+        model = fit_row_model(with_class_weights(data.where(F.col("split") == "train")), quick)
         scored = score_vectors(model, data.where(F.col("split") == "test"))
         auc = M.roc_auc(scored.select(F.lit(name).alias("model"), "score", "is_fraud")).first()
         rows.append((name, len(cols), auc["roc_auc"] if auc else None))
