@@ -7,7 +7,7 @@ seven interaction features, collected into one ordered double array.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.calendar import calendar_columns, cyclical_hour
@@ -20,16 +20,17 @@ from riskloom.vocab import BEHAV26, DEVICES, LOCATIONS, MERCHANTS
 
 
 def behaviour_columns(history: DataFrame, base: int = 1,
-                      default_missing_time: bool = False) -> DataFrame:
+                      default_missing_time: bool = False,
+                      calendar: dict[str, Column] | None = None) -> DataFrame:
     """Name every BEHAV26 feature on a frame that already has history columns.
 
     ``base`` is the first category code (1 by default; 0 for bundles that
     were trained on 0-based codes). Null amounts count as 0. With
     ``default_missing_time`` a missing time gives hour 12, weekday 1, day 15
-    and month 1.
+    and month 1. ``calendar`` replaces the fields taken from ``timestamp``.
     """
     amount = F.coalesce(F.col("amount"), F.lit(0.0))
-    cal = calendar_columns("timestamp", default_missing=default_missing_time)
+    cal = calendar or calendar_columns("timestamp", default_missing=default_missing_time)
     gap = F.col("gap_hours")
     cols = {
         "f_amount": amount,

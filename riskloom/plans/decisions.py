@@ -17,7 +17,7 @@ from riskloom.operators.history import HistorySpec, with_history
 from riskloom.plans.clean_sql import CLEAN_PAYMENTS_CTE, HISTORY_CTE
 from riskloom.session import scratch_path, written
 from riskloom.sources.payments import clean_payments
-from riskloom.sources.scores import latest_scores_wide, registry
+from riskloom.sources.scores import latest_long, latest_scores_wide, registry
 from riskloom.sources.tables import read_table
 
 
@@ -127,15 +127,57 @@ FIRED_SQL = """concat_ws('+', CASE WHEN row_score >= 0.65 THEN 'XGBoost' END,
                           CASE WHEN seq_score >= 0.50 THEN 'LSTM' END)"""
 
 REASON_CODES_SQL = "WITH " + LIVE_CTE + """,
-r AS (SELECT *, """ + FIRED_SQL + """ AS fired FROM bl)
+r AS (SELECT *, concat_ws('+', CASE WHEN row_score >= 0.65 THEN 'XGBoost' END,
+                          CASE WHEN seq_score >= 0.50 THEN 'LSTM' END,
+                          CASE WHEN amount > 20000 THEN 'High amount' END) AS reasons FROM bl)
 SELECT transaction_id,
   CASE WHEN flagged IS NULL THEN NULL WHEN NOT flagged THEN 'Legitimate transaction'
-       WHEN fired <> '' THEN 'Flagged by ' || fired ||
-            CASE WHEN COALESCE(amount, 0) > 20000 THEN '+High amount' ELSE '' END
+       WHEN reasons <> '' THEN 'Flagged by ' || reasons
        ELSE 'Model score ' || """ + _pct_sql("blend", 1) + """ END AS reason
 FROM r"""
 
 
+def sequence_decision_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sequence model's own decision for every payment it scored, with context and reasons."""
+    latest = latest_long(read_table(spark, data_dir, "model_scores").where("model = 'sequence'"))
+    scores = latest.where("score IS NOT NULL").select("transaction_id", F.col("score").alias("probability"))
+    rows = with_history(clean_payments(spark, data_dir), HistorySpec(amount=None, windows=())).join(scores, "transaction_id")
+    p, changed = F.col("probability"), [F.col(f"{c}_changed") == 1 for c in ("location", "device")]
+    reasons = F.concat_ws(", ", F.when(changed[0], "Location changed"), F.when(changed[1], "Device changed"),
+                          F.when(F.col("amount") > D.HIGH_AMOUNT, "High amount"))
+    reason = (F.when(p < D.SEQ_FLAG, "Legitimate transaction").when(reasons != "", reasons)
+              .otherwise(F.concat(F.lit("Model score "), percent(p, 1))))
+    return rows.select(
+        "transaction_id", "user_id",
+        *[F.coalesce(c, F.lit("Unknown")).alias(name) for c, name in
+          (("merchant_category", "merchant"), ("device_id", "device"), ("location", "location"))],
+        changed[0].alias("location_changed"), changed[1].alias("device_changed"), rupees("amount").alias("amount_inr"),
+        "probability", percent(p, 2).alias("probability_pct"), (p >= D.SEQ_FLAG).alias("flagged"), D.band(p).alias("band"),
+        reason.alias("reason"))
+
+
+SEQUENCE_DECISION_REPORT_SQL = "WITH " + HISTORY_CTE + """,
+latest AS (
+  SELECT transaction_id, score AS p FROM model_scores WHERE model = 'sequence'
+  QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY scored_at DESC, model_version DESC) = 1
+),
+r AS (
+  SELECT h.*, p, concat_ws(', ', CASE WHEN location_changed = 1 THEN 'Location changed' END,
+    CASE WHEN device_changed = 1 THEN 'Device changed' END,
+    CASE WHEN amount > 20000 THEN 'High amount' END) AS reasons
+  FROM histx h JOIN latest USING (transaction_id) WHERE p IS NOT NULL AND NOT isnan(p)
+)
+SELECT transaction_id, user_id, COALESCE(merchant_category, 'Unknown') AS merchant,
+  COALESCE(device_id, 'Unknown') AS device, COALESCE(location, 'Unknown') AS location,
+  location_changed = 1 AS location_changed, device_changed = 1 AS device_changed,
+  '₹' || format('{:,.2f}', COALESCE(amount, 0.0)) AS amount_inr, p AS probability,
+  """ + _pct_sql("p", 2) + """ AS probability_pct, p >= 0.5 AS flagged,
+  CASE WHEN p <= 0.3 THEN 'Low' WHEN p <= 0.6 THEN 'Medium' WHEN p <= 0.8 THEN 'High' ELSE 'Critical' END AS band,
+  CASE WHEN p < 0.5 THEN 'Legitimate transaction' WHEN reasons <> '' THEN reasons
+       ELSE 'Model score ' || """ + _pct_sql("p", 1) + """ END AS reason
+FROM r"""
+
+
 def decision_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scored transaction with the batch-preset decision columns."""
     clean = clean_payments(spark, data_dir)

@@ -29,6 +29,8 @@ NETWORK_SCHEMA = (
     "step bigint, type string, amount double, latency double, bandwidth double"
 )
 
+UPLOADS_SCHEMA = "upload_id bigint, line_no bigint, line string"
+
 LIVE_REQUESTS_SCHEMA = "request_id bigint, received_at timestamp_ntz, body string"
 
 MODEL_SCORES_SCHEMA = (
@@ -49,6 +51,8 @@ SCHEMAS = {
     "ledger_txns": LEDGER_SCHEMA,
     "network_txns": NETWORK_SCHEMA,
     "live_requests": LIVE_REQUESTS_SCHEMA,
+    "live_feed": LIVE_REQUESTS_SCHEMA,
+    "uploads": UPLOADS_SCHEMA,
     "model_scores": MODEL_SCORES_SCHEMA,
     "model_registry": MODEL_REGISTRY_SCHEMA,
 }
