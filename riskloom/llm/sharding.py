@@ -16,23 +16,24 @@ from riskloom.llm.stored import read_text_table, stored
 
 SHARDS = 8
 ROWS_PER_SORT = 50_000
-_LARGEST_DRAW = 10**9 - 1
+_DRAWN_SINGLY = 32
 
 
 def _draw(counts: np.ndarray, n: int, rng: np.random.Generator) -> np.ndarray:
     """How many of ``n`` rows drawn without replacement come from each partition.
 
-    Beyond the totals that NumPy draws exactly, the normal approximation is used.
+    Taking every row with the same probability gives a uniform choice of about ``n`` rows;
+    the few too many or too few are drawn in the same way. This is exact at every size.
     """
-    if counts.sum() <= _LARGEST_DRAW:
-        return rng.multivariate_hypergeometric(counts, n, method="marginals")
-    drawn, left = np.zeros_like(counts), int(counts.sum())
-    for i, count in enumerate(counts.tolist()):
-        share = count / max(left, 1)
-        spread = np.sqrt(n * share * (1 - share) * (left - n) / max(left - 1, 1))
-        take = int(np.clip(round(rng.normal(n * share, spread)), max(0, n - left + count), min(count, n)))
-        drawn[i], n, left = take, n - take, left - count
-    return drawn
+    if n <= _DRAWN_SINGLY:
+        drawn = np.zeros_like(counts)
+        for _ in range(n):
+            left = np.cumsum(counts - drawn)
+            drawn[np.searchsorted(left, rng.integers(left[-1]), "right")] += 1
+        return drawn
+    drawn = rng.binomial(counts, n / int(counts.sum()))
+    more = n - int(drawn.sum())
+    return drawn + _draw(counts - drawn, more, rng) if more >= 0 else drawn - _draw(drawn, -more, rng)
 
 
 def communication_matrix(counts: list[int], shards: int, seed: int) -> np.ndarray:

@@ -7,28 +7,25 @@ age, and the most used earlier device and location.
 
 The obvious plan, a window partitioned by user, sends each user's whole
 history to one task. One busy account can hold a large share of all rows, so
-the histories of busy users (more than ``hot_rows`` rows) are cut into time
-chunks; every other user is a single chunk. Rows are partitioned by (user,
-chunk) and each chunk receives what it needs from earlier chunks as extra
-rows in the same shuffle:
-
-* *carry rows* -- one per (user, chunk) with prefix totals over all earlier
-  chunks (row count, amount sum, last time, first time, best mode so far),
-  and one per (user, chunk, value) with the earlier count of that value.
-  They come from small pre-aggregated chunk tables, so they are cheap.
-* *halo rows* -- copies of the rows of the preceding chunk(s) that can fall
-  inside the longest velocity window; they are counted by range frames but
-  never emitted.
-
-All windows then run on (user, chunk) partitions, one hash exchange serves
-them all, and results are exact: the prefixes are plain sums, maxima and
-minima. The chunk length must be at least as long as the longest velocity
-window for one halo chunk to suffice; longer windows use more halo chunks.
+the histories of busy users (more than ``hot_rows`` rows) are cut into chunks
+of about ``chunk_rows`` rows, whatever time they span; every other user is a
+single chunk. Rows are partitioned by (user, chunk), and each chunk receives
+what it needs from earlier chunks as *carry rows* in the same shuffle: one per
+(user, chunk) with prefix totals over all earlier chunks (row count, amount
+sum, last time, first time, best mode so far), and one per (user, chunk,
+value) with the earlier count of that value. They come from small
+pre-aggregated chunk tables, so they are cheap. All windows then run on (user,
+chunk) partitions, one hash exchange serves them all, and results are exact:
+the prefixes are plain sums, maxima and minima.
+
+Chunk borders and velocity counts of busy users come from running totals per
+second: the rows since ``t - k`` are all rows so far less those before
+``t - k``. No row is copied, and one day of a user has at most 86,400 seconds,
+however many rows lie in them. Rows of one second stay in one chunk.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -37,8 +34,8 @@ from pyspark.sql import functions as F
 from riskloom.session import materialize
 
 KIND_CARRY = 0
-KIND_HALO = 1
-KIND_REAL = 2
+KIND_REAL = 1
+DAY = 86400
 # Carry rows stand before every payment, whatever its date.
 CARRY_TIME = -2**62
 
@@ -72,19 +69,13 @@ class HistorySpec:
     label: str | None = None
     modes: tuple[str, ...] = ("device_id", "location")
     windows: tuple[int, ...] = (3600, 86400)
-    chunk_seconds: int = 86400
-    # Users with more rows than this are split into time chunks; others keep
-    # their whole history in one window group.
-    hot_rows: int = 10_000
+    # Users with more rows than this are split into chunks; others keep their
+    # whole history in one window group.
+    hot_rows: int = 100_000
+    chunk_rows: int = 50_000
     # The busy-user list is broadcast only when it has at most this many ids.
     max_hot_broadcast: int = 200_000
 
-    @property
-    def halo_chunks(self) -> int:
-        if not self.windows:
-            return 0
-        return max(1, math.ceil(max(self.windows) / self.chunk_seconds))
-
 
 def velocity_name(seconds: int) -> str:
     if seconds % 3600 == 0:
@@ -92,6 +83,33 @@ def velocity_name(seconds: int) -> str:
     return f"count_{seconds}s"
 
 
+def _second_totals(rows: DataFrame, spec: HistorySpec) -> DataFrame:
+    """Per user and second ``_t``: the chunk ``_c``, and for each velocity window the
+    rows before it (``_old_<k>``).
+
+    Every second asks for the running total just before its windows begin. Questions and
+    counts are laid on one time line, which is cut by day.
+    """
+    u = spec.user
+    counts = rows.groupBy(u, "_t").agg(F.count(F.lit(1)).alias("_n"))
+    asked = F.explode(F.array(*[F.lit(w) for w in (0, *spec.windows)])).alias("_w")
+    line = (counts.select(u, F.col("_t").alias("_at"), "_n", F.lit(None).cast("int").alias("_w"), "_t")
+            .unionByName(counts.select(u, "_t", asked).select(
+                u, (F.col("_t") - F.col("_w")).alias("_at"), F.lit(0).cast("long").alias("_n"), "_w", "_t"))
+            .withColumn("_day", F.floor(F.col("_at") / DAY)))
+    days = line.groupBy(u, "_day").agg(F.sum("_n").alias("_day_n"))
+    earlier = Window.partitionBy(u).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(u, "_day", F.coalesce(F.sum("_day_n").over(earlier), F.lit(0)).alias("_days_before"))
+    before = Window.partitionBy(u, "_day").orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
+    total = F.col("_days_before") + F.coalesce(F.sum("_n").over(before), F.lit(0))
+    answers = line.join(days, [u, "_day"]).withColumn("_total", total).where("_w IS NOT NULL")
+
+    def answer(window: int) -> Column:
+        return F.max(F.when(F.col("_w") == window, F.col("_total")))
+    return answers.groupBy(u, "_t").agg(
+        F.floor(answer(0) / spec.chunk_rows).alias("_c"), *[answer(w).alias(f"_old_{w}") for w in spec.windows])
+
+
 def with_history(df: DataFrame, spec: HistorySpec = HistorySpec()) -> DataFrame:
     """Add history features to every row of ``df``.
 
@@ -104,8 +122,7 @@ def with_history(df: DataFrame, spec: HistorySpec = HistorySpec()) -> DataFrame:
     ``legit_before`` (earlier rows with label 0) if a label column is given.
     Input columns are kept unchanged.
     """
-    u, k, C = spec.user, spec.key, spec.chunk_seconds
-    H = spec.halo_chunks
+    u, k = spec.user, spec.key
     unb = Window.unboundedPreceding
 
     # Every branch below reads the input; storing it once keeps its own shuffles
@@ -116,13 +133,15 @@ def with_history(df: DataFrame, spec: HistorySpec = HistorySpec()) -> DataFrame:
     hot = (timed.groupBy(u).agg(F.count(F.lit(1)).alias("_un"))
                 .where(F.col("_un") > spec.hot_rows).select(u, F.lit(True).alias("_hot")))
     n_hot = hot.count()
+    whole = {"_hot": F.lit(False), "_c": F.lit(0).cast("long"),
+             **{f"_old_{w}": F.lit(None).cast("long") for w in spec.windows}}
     if n_hot == 0:
-        base = timed.withColumn("_hot", F.lit(False))
+        base = timed.withColumns(whole)
     else:
         side = F.broadcast(hot) if n_hot <= spec.max_hot_broadcast else hot
-        base = timed.join(side, u, "left").withColumn("_hot", F.coalesce("_hot", F.lit(False)))
-    base = base.withColumn("_c", F.when(F.col("_hot"), F.floor(F.col("_t") / F.lit(C)))
-                           .otherwise(F.lit(0)).cast("long"))
+        busy = timed.join(side, u)
+        base = (timed.join(side, u, "left_anti").withColumns(whole)
+                .unionByName(busy.join(_second_totals(busy, spec), [u, "_t"])))
     if spec.amount:
         base = base.withColumn("_a", F.coalesce(F.col(spec.amount), F.lit(0.0)).cast(SUM_TYPE))
 
@@ -186,19 +205,7 @@ def with_history(df: DataFrame, spec: HistorySpec = HistorySpec()) -> DataFrame:
         F.lit("").alias(k),
         F.lit(KIND_CARRY).alias("_kind"))
 
-    # Real rows and their halo copies come from one pass over the input.
-    if H:
-        shifts = F.filter(
-            F.sequence(F.lit(0), F.lit(H)),
-            lambda h: (h == 0) | (F.col("_hot")
-                                  & (F.col("_t") >= (F.col("_c") + h) * C - max(spec.windows))))
-        real = base.withColumn("_h", F.explode(shifts))
-        real = real.withColumns({
-            "_c": F.col("_c") + F.col("_h"),
-            "_kind": F.when(F.col("_h") == 0, F.lit(KIND_REAL)).otherwise(F.lit(KIND_HALO)),
-        }).drop("_h")
-    else:
-        real = base.withColumn("_kind", F.lit(KIND_REAL))
+    real = base.withColumn("_kind", F.lit(KIND_REAL))
     rows = real.unionByName(carry, allowMissingColumns=True)
     for vc in value_carries:
         rows = rows.unionByName(
@@ -213,7 +220,6 @@ def with_history(df: DataFrame, spec: HistorySpec = HistorySpec()) -> DataFrame:
     before = W.rowsBetween(unb, -1)
     is_real = F.col("_kind") == KIND_REAL
     real_i = is_real.cast("long")
-    rowlike = (F.col("_kind") >= KIND_HALO).cast("long")
 
     # Running count of each mode value, seeded by its value-carry row.
     for m in spec.modes:
@@ -226,7 +232,6 @@ def with_history(df: DataFrame, spec: HistorySpec = HistorySpec()) -> DataFrame:
         "_cy": F.max("_carry").over(run),
         "_rn_local": F.sum(real_i).over(run),
         "_prev_local": F.max(F.when(is_real, F.col("_t"))).over(before),
-        "_before_rows": F.sum(rowlike).over(before),
     }
     if spec.amount:
         cols["_psum_local"] = F.sum(F.when(is_real, F.col("_a"))).over(before)
@@ -240,7 +245,7 @@ def with_history(df: DataFrame, spec: HistorySpec = HistorySpec()) -> DataFrame:
         cols[f"_within_{m}"] = F.min(s_m).over(before)
     Wt = Window.partitionBy(u, "_c").orderBy("_t")
     for w in spec.windows:
-        cols[f"_old_{w}"] = F.sum(rowlike).over(Wt.rangeBetween(unb, -w - 1))
+        cols[f"_old_{w}"] = F.coalesce(F.col(f"_old_{w}"), F.sum(real_i).over(Wt.rangeBetween(unb, -w - 1)), F.lit(0))
     rows = rows.withColumns(cols).where(is_real)
 
     rn = F.col("_cy.p_rows") + F.col("_rn_local")
@@ -253,8 +258,7 @@ def with_history(df: DataFrame, spec: HistorySpec = HistorySpec()) -> DataFrame:
         "account_age_days": (F.col("_t") - F.col("_cy.first_t")) / F.lit(86400.0),
     }
     for w in spec.windows:
-        out[velocity_name(w)] = (F.col("_before_rows")
-                                 - F.coalesce(F.col(f"_old_{w}"), F.lit(0))).cast("int")
+        out[velocity_name(w)] = (rn - 1 - F.col(f"_old_{w}")).cast("int")
     if spec.label:
         out["legit_before"] = F.col("_cy.p_legit") + F.coalesce(F.col("_legit_local"), F.lit(0))
     if spec.amount:

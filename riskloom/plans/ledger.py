@@ -319,28 +319,17 @@ FROM s"""
 
 # ------------------------------------------------------------ step velocity
 
-def step_velocity(ledger: DataFrame, windows: tuple[int, ...] = (1, 24),
-                  chunk_steps: int = 24) -> DataFrame:
+def step_velocity(ledger: DataFrame, windows: tuple[int, ...] = (1, 24)) -> DataFrame:
     """Count each payer's rows in the previous k steps (same step excluded).
 
-    Rows are partitioned by (payer, chunk of steps) rather than by payer, so
-    a very busy payer is spread over many tasks; each chunk also receives a
-    copy of the preceding chunk(s) as halo rows for the range frames.
+    Rows are counted per (payer, step) first, so a payer's window holds one row for each
+    step, however many rows the payer has.
     """
-    halo = -(-max(windows) // chunk_steps)
-    base = ledger.select("row_id", "nameOrig", "step",
-                         F.floor(F.col("step") / chunk_steps).alias("_c"),
-                         F.lit(True).alias("_real"))
-    parts = base
-    for h in range(1, halo + 1):
-        parts = parts.unionByName(
-            base.where(F.col("step") >= (F.col("_c") + h) * chunk_steps - max(windows))
-                .withColumn("_c", F.col("_c") + h).withColumn("_real", F.lit(False)))
-    parts = parts.repartition("nameOrig", "_c")
-    w = Window.partitionBy("nameOrig", "_c").orderBy("step")
-    cols = {f"count_{k}h": F.count(F.lit(1)).over(w.rangeBetween(-k, -1)).cast("int")
-            for k in windows}
-    return parts.withColumns(cols).where("_real").drop("_c", "_real")
+    steps = ledger.groupBy("nameOrig", "step").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy("nameOrig").orderBy("step")
+    counts = steps.select("nameOrig", "step", *[
+        F.coalesce(F.sum("_n").over(w.rangeBetween(-k, -1)), F.lit(0)).cast("int").alias(f"count_{k}h") for k in windows])
+    return ledger.select("row_id", "nameOrig", "step").join(counts, ["nameOrig", "step"])
 
 
 def velocity_by_step(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Per-user history features on small hand-worked inputs.
 
 Every case runs twice: with whole-user windows and with every user split
-into time chunks (carry and halo rows), which must agree exactly.
+into chunks of few rows, which must agree exactly.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ T0 = dt.datetime(2025, 1, 1)
 
 SPECS = [
     HistorySpec(),
-    HistorySpec(hot_rows=0),
-    HistorySpec(hot_rows=0, chunk_seconds=3600),
+    HistorySpec(hot_rows=0, chunk_rows=1),
+    HistorySpec(hot_rows=0, chunk_rows=2),
 ]
 
 
@@ -101,8 +101,8 @@ def test_chunked_and_whole_histories_agree_on_many_users(spark):
             "count_24h", "account_age_days", "most_used_device", "most_used_location",
             "legit_before"]
     base = collect(with_history(df, HistorySpec(label="is_fraud")), cols)
-    for spec in (HistorySpec(label="is_fraud", hot_rows=10),
-                 HistorySpec(label="is_fraud", hot_rows=0, chunk_seconds=7200)):
+    for spec in (HistorySpec(label="is_fraud", hot_rows=10, chunk_rows=5),
+                 HistorySpec(label="is_fraud", hot_rows=0, chunk_rows=3)):
         assert collect(with_history(df.repartition(3), spec), cols) == base
 
 
@@ -115,3 +115,12 @@ def test_payments_before_1970_keep_their_place_in_the_history(spark):
                with_history(df, HistorySpec(modes=(), hot_rows=hot_rows)).collect()}
         assert (out["b"]["transaction_frequency"], out["b"]["past_mean"]) == (2, 10.0)
         assert out["b"]["gap_hours"] == 24.0
+
+
+def test_a_busy_day_is_cut_by_rows(spark):
+    from riskloom.operators.history import _second_totals, epoch_seconds
+    rows = frame(spark, [(f"t{i:05d}", "u", at(i / 3600), 1.0, "D", "X", 0) for i in range(2000)])
+    spec = HistorySpec(hot_rows=100, chunk_rows=150)
+    sizes = rows.withColumn("_t", epoch_seconds("timestamp")).transform(lambda r: _second_totals(r, spec)).groupBy("_c").count()
+    assert max(r["count"] for r in sizes.collect()) == 150
+    assert collect(with_history(rows, spec), ["count_1h", "past_mean"]) == [(i, 1.0) for i in range(2000)]
