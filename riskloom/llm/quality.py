@@ -132,11 +132,11 @@ def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def train_quality_model(docs: DataFrame, labels: DataFrame,
-                        rated_rows: int = RATED_ROWS) -> OrdinalModel:
+                        rated_rows: int = RATED_ROWS) -> OrdinalModel | None:
     """Fit on at most ``rated_rows`` rated documents, picked by a hash of their id.
 
     ``labels`` holds ``doc_id`` and the 0/1 ratings ``quality`` and ``toxic``; rows
-    with a null rating or id are ignored.
+    with a null rating or id are ignored. Without any rated document there is no model.
     """
     grade = F.when(F.col("toxic") == 1, 0).otherwise(F.col("quality") + 1)
     rated = (labels.select("doc_id", grade.alias("grade")).dropna().dropDuplicates(["doc_id"])
@@ -145,7 +145,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame,
     rows = in_arrow(texts.select("grade", "text"), _feature_rows,
                     "grade int, features array<int>").toArrow()
     if not len(rows):
-        raise ValueError("no rated document to learn from")
+        return None
     features = [np.asarray(x.values) for x in rows["features"]]
     return fit_ordinal(features, np.asarray(rows["grade"], dtype=int))
 
@@ -166,12 +166,15 @@ def select_good(docs: DataFrame, labels: DataFrame, min_good: float = MIN_GOOD)
 
     All columns are kept and a struct column ``rating`` is added (replacing one of
     that name). Every row is judged on its own whole text, repeated rows alike; a
-    text that is null or holds no letters or digits is rejected.
+    text that is null or holds no letters or digits is rejected. If no document is rated,
+    nothing tells good from bad: all others stay, with a null rating.
     """
     ship_package(docs.sparkSession)
     model = train_quality_model(docs, labels)
-    return (docs.where(F.col("text").rlike(r"[\p{L}\p{N}]"))
-            .withColumn("rating", rating(model)).where(F.col("rating.p_good") >= min_good))
+    readable = docs.where(F.col("text").rlike(r"[\p{L}\p{N}]"))
+    if model is None:
+        return readable.withColumn("rating", F.lit(None).cast("struct<expected_grade: double, p_good: double>"))
+    return readable.withColumn("rating", rating(model)).where(F.col("rating.p_good") >= min_good)
 
 
 def good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
