@@ -41,6 +41,10 @@ class HammingTables:
     Keys grow with the logarithm of the number of vectors, so that buckets stay
     small at any size. Tables are added until at most ``MISSED`` of artificial
     neighbours, made from the sample at exactly the wanted cosine, share no key.
+
+    Vectors that share a direction would all get the same signs along it. Codes are
+    therefore taken from the sample's mean, unless it is small or the vectors lie so close
+    together that little is left without it.
     """
 
     def __init__(self, unit: np.ndarray, rows: int, cosine: float, seed: int = 0):
@@ -50,10 +54,12 @@ class HammingTables:
         aside -= (aside * unit).sum(axis=1, keepdims=True) * unit
         aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
         near = cosine * unit + np.sqrt(1 - cosine**2) * aside
+        mean = unit.mean(axis=0)
+        self.centre = mean if 0.05 < mean @ mean < 0.5 else np.zeros_like(mean)
         self.rotations: list[np.ndarray] = []
         missed = np.ones(len(unit), bool)
-        while missed.mean() > MISSED and len(self.rotations) < 64:
-            self.rotations.append(learn_rotation(unit, rng))
+        while missed.mean() > MISSED:
+            self.rotations.append(learn_rotation(unit - self.centre, rng))
             missed &= (self._keys(unit, self.rotations[-1:])
                        != self._keys(near, self.rotations[-1:])).all(axis=1)
 
@@ -62,7 +68,7 @@ class HammingTables:
         width = min(self.bits, vectors.shape[1])
         tables = vectors.shape[1] // width
         places = np.uint64(1) << np.arange(width, dtype=np.uint64)
-        codes = [(vectors @ r > 0)[:, :tables * width].reshape(-1, tables, width) @ places
+        codes = [((vectors - self.centre) @ r > 0)[:, :tables * width].reshape(-1, tables, width) @ places
                  for r in rotations]
         return np.concatenate(codes, axis=1)
 
