@@ -164,11 +164,13 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int
     for size in range(2, max_words + 1):
         _add_to_map(bits, known)
         sent = docs.sparkSession.sparkContext.broadcast(bits)
-        pairs = (in_arrow(blocks.select("state"), _count_phrases(size, sent), "id long, first long, second long, n long")
-                 .groupBy("id", "first", "second").agg(F.sum("n").alias("count")).where(F.col("count") >= min_count))
+        pairs = stored(in_arrow(blocks.select("state"), _count_phrases(size, sent), "id long, first long, second long, n long")
+                       .groupBy("id", "first", "second").agg(F.sum("n").alias("count"))
+                       .where(F.col("count") >= min_count), "pairs")
+        sent.destroy()  # the counts are stored, so no task needs this map again
         head = known.select(F.col("id").alias("first"), "lang", F.col("phrase").alias("head"), "starts")
         tail = known.select(F.col("id").alias("second"), F.substring_index("phrase", " ", -1).alias("tail"), "ends")
-        longer = stored(stored(pairs, "pairs").join(head, "first").join(tail, "second").select(
+        longer = stored(pairs.join(head, "first").join(tail, "second").select(
             "id", "first", "second", "lang", F.concat_ws(" ", "head", "tail").alias("phrase"), "count",
             F.array_append("starts", F.col("count")).alias("starts"),
             F.array_append("ends", F.col("count")).alias("ends")), "phrases")

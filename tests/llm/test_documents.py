@@ -166,6 +166,21 @@ def test_large_draws_keep_totals():
     assert np.ptp(matrix.sum(axis=0)) <= 1 and matrix.min() >= 0
 
 
+def test_draws_follow_the_hypergeometric_law():
+    rng, counts = np.random.default_rng(1), np.array([700, 200, 100])
+    drawn = np.array([sharding._draw(counts, 400, rng) for _ in range(4000)])
+    share = counts / 1000
+    assert (drawn.sum(axis=1) == 400).all() and (drawn <= counts).all()
+    assert np.allclose(drawn.mean(axis=0), 400 * share, atol=0.5)
+    assert np.allclose(drawn.var(axis=0), 400 * share * (1 - share) * 600 / 999, rtol=0.1)
+
+
+def test_without_ratings_all_readable_documents_stay(spark, odd_docs):
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    assert quality.select_good(odd_docs, labels).where("rating IS NULL").count() == 12
+    assert quality.select_good(spark.createDataFrame([], SCHEMA), labels).count() == 0
+
+
 def test_packed_pieces_give_back_all_tokens(odd_docs, odd_texts):
     from tokenizers import Tokenizer
     if "TOKENIZER_DIR" not in os.environ:

@@ -53,3 +53,12 @@ def test_near_vectors_match_all_pairs(spark):
     links = np.array([got[i]["n_links"] for i in range(230)])
     assert (links <= linked.sum(axis=1)).all() and links.sum() >= 0.9 * linked.sum()
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in (900, 901, 902, 903, 904, None, 905, 906))
+
+
+def test_vectors_with_a_common_direction_fall_into_small_buckets():
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(5000, 64)) + 0.9
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    keys = near_vectors.HammingTables(unit, len(unit), 0.93).keys(unit)
+    met = [np.unique(column, return_counts=True)[1] for column in keys.T]
+    assert np.mean([(n * (n - 1)).sum() / len(unit) for n in met]) < 20
