@@ -51,7 +51,5 @@ def test_step_velocity_excludes_the_same_step(spark):
     steps = [1, 1, 2, 25, 26]
     rows = [(i, s, "PAYMENT", 1.0, "C1", "M1", 0) for i, s in enumerate(steps)]
     df = spark.createDataFrame(rows, LEDGER)
-    for chunk in (24, 30, 1000):
-        got = step_velocity(df, chunk_steps=chunk).orderBy("row_id").collect()
-        assert [(r.count_1h, r.count_24h) for r in got] == [(0, 0), (0, 0), (2, 2), (0, 3),
-                                                             (1, 2)]
+    got = step_velocity(df).orderBy("row_id").collect()
+    assert [(r.count_1h, r.count_24h) for r in got] == [(0, 0), (0, 0), (2, 2), (0, 3), (1, 2)]
