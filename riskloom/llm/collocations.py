@@ -8,7 +8,9 @@ overlap make the next round's pair. Spark adds up the blocks' counts after each
 
 A phrase can only be frequent if both its halves are. Between rounds, tasks therefore get a
 bit map of the frequent phrases so far, of fixed size. It may let rare ones pass, which costs
-work but changes no count.
+work but changes no count. Within a round, phrases are first counted by their place in such a
+map alone. Phrases that share a place add up, so a place below the minimum holds no frequent
+phrase, and only the others are counted by their full keys.
 """
 
 from __future__ import annotations
@@ -106,30 +108,50 @@ def _frequent(bits: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return bits[place >> 3] >> (place & 7).astype(np.uint8) & 1 > 0
 
 
-def _count_phrases(size: int, sent: Broadcast):
-    """Phrases of ``size`` words whose shorter phrases may all be frequent."""
+def _grown(state: dict[str, np.ndarray], size: int, bits: np.ndarray) -> tuple[np.ndarray, ...]:
+    """A block's phrases of ``size`` words whose shorter phrases may all be frequent.
+
+    Returns their ids, those of their first and of their last words, and their counts.
+    """
+    sequence, ids, counts = state["sequence"], state["ids"], state["counts"]
+    for _ in range(2, size + 1):
+        # Rank by frequency; rare phrases become gaps, and a run of gaps one gap.
+        order = np.argsort(-counts, kind="stable")
+        order = order[_frequent(bits, ids[order])]
+        rank = np.full(len(ids) + 1, -1, np.int64)
+        rank[order] = np.arange(len(order))
+        sequence, ids = rank[sequence], ids[order]
+        sequence = sequence[(sequence >= 0) | np.append(True, sequence[:-1] >= 0)[:len(sequence)]]
+        first, second = sequence[:-1], sequence[1:]
+        pair = (first >= 0) & (second >= 0)
+        keys, counts, place = count_pairs(first[pair], second[pair])
+        halves = ids[keys >> 32], ids[keys & 0xFFFFFFFF]
+        sequence = np.full(len(pair), -1, np.int64)
+        sequence[pair] = place
+        ids = pair_ids(*halves)
+    return ids, *halves, counts
+
+
+def _count_places(size: int, sent: Broadcast):
+    """How often phrases of ``size`` words fall on each place of the map, given as ``id``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                ids, _, _, counts = _grown(unpacked(batch.column(0).slice(i, 1)), size, sent.value)
+                places = (ids & np.uint64(2**MAP_BITS - 1)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(counts)], ["id", "n"])
+    return run
+
+
+def _count_phrases(size: int, sent: Broadcast, likely: Broadcast):
+    """Counts of phrases of ``size`` words on the places marked in ``likely``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
-                state = unpacked(batch.column(0).slice(i, 1))
-                sequence, ids, counts = state["sequence"], state["ids"], state["counts"]
-                for longer in range(2, size + 1):
-                    # Rank by frequency; rare phrases become gaps, and a run of gaps one gap.
-                    order = np.argsort(-counts, kind="stable")
-                    order = order[_frequent(sent.value, ids[order])]
-                    rank = np.full(len(ids) + 1, -1, np.int64)
-                    rank[order] = np.arange(len(order))
-                    sequence, ids = rank[sequence], ids[order]
-                    sequence = sequence[(sequence >= 0) | np.append(True, sequence[:-1] >= 0)[:len(sequence)]]
-                    first, second = sequence[:-1], sequence[1:]
-                    pair = (first >= 0) & (second >= 0)
-                    keys, counts, place = count_pairs(first[pair], second[pair])
-                    halves = ids[keys >> 32], ids[keys & 0xFFFFFFFF]
-                    sequence = np.full(len(pair), -1, np.int64)
-                    sequence[pair] = place
-                    ids = pair_ids(*halves)
+                found = _grown(unpacked(batch.column(0).slice(i, 1)), size, sent.value)
+                kept = _frequent(likely.value, found[0])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x.view(np.int64)) for x in (ids, *halves, counts)], ["id", "first", "second", "n"])
+                    [pa.array(x[kept].view(np.int64)) for x in found], ["id", "first", "second", "n"])
     return run
 
 
@@ -160,14 +182,22 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int
     totals = words.groupBy("lang").agg(F.sum("count").alias("n"))
     known = words.where(F.col("count") >= min_count).select(
         "id", "lang", F.col("word").alias("phrase"), "count", F.array("count").alias("starts"), F.array("count").alias("ends"))
+    context = docs.sparkSession.sparkContext
     bits, found = np.zeros(2**MAP_BITS // 8, np.uint8), []
     for size in range(2, max_words + 1):
         _add_to_map(bits, known)
-        sent = docs.sparkSession.sparkContext.broadcast(bits)
-        pairs = stored(in_arrow(blocks.select("state"), _count_phrases(size, sent), "id long, first long, second long, n long")
+        sent = context.broadcast(bits)
+        places = stored(in_arrow(blocks.select("state"), _count_places(size, sent), "id long, n long")
+                        .groupBy("id").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count), "places")
+        marked = np.zeros_like(bits)
+        _add_to_map(marked, places)
+        likely = context.broadcast(marked)
+        pairs = stored(in_arrow(blocks.select("state"), _count_phrases(size, sent, likely),
+                                "id long, first long, second long, n long")
                        .groupBy("id", "first", "second").agg(F.sum("n").alias("count"))
                        .where(F.col("count") >= min_count), "pairs")
-        sent.destroy()  # the counts are stored, so no task needs this map again
+        for used in (sent, likely):
+            used.destroy()  # the counts are stored, so no task needs these maps again
         head = known.select(F.col("id").alias("first"), "lang", F.col("phrase").alias("head"), "starts")
         tail = known.select(F.col("id").alias("second"), F.substring_index("phrase", " ", -1).alias("tail"), "ends")
         longer = stored(pairs.join(head, "first").join(tail, "second").select(
