@@ -106,24 +106,24 @@ def report_reason(row: Column, seq: Column, b: Column, flagged: Column, amount:
             .when(parts != "", parts).otherwise(score))
 
 
-def detection_summary(decisions: DataFrame) -> DataFrame:
-    """Totals of scored, flagged and per-band transactions (non-null blends)."""
+def detection_summary(decisions: DataFrame, *by: str) -> DataFrame:
+    """Totals of scored, flagged and per-band transactions (non-null blends), in all or per ``by``."""
     d = decisions.where(F.col("blend").isNotNull())
-    agg = d.agg(
+    agg = d.groupBy(*by).agg(
         F.count(F.lit(1)).alias("total"), F.count_if(F.col("flagged")).alias("flagged"),
         *[F.count_if(F.col("band") == b).alias(b.lower()) for b in
           ("Low", "Medium", "High", "Critical")])
     pct = F.when(F.col("total") == 0, F.lit(0.0)).otherwise(
         F.round(F.lit(100.0) * F.col("flagged") / F.col("total"), 2))
-    return agg.select("total", "flagged", pct.alias("flagged_pct"), "low", "medium", "high",
+    return agg.select(*by, "total", "flagged", pct.alias("flagged_pct"), "low", "medium", "high",
                       "critical")
 
 
-def model_agreement(scores: DataFrame) -> DataFrame:
-    """Flags per model and agreement counts over rows with both scores."""
+def model_agreement(scores: DataFrame, *by: str) -> DataFrame:
+    """Flags per model and agreement counts over rows with both scores, in all or per ``by``."""
     both = scores.where(F.col("row_score").isNotNull() & F.col("seq_score").isNotNull())
     r, s = F.col("row_score") >= ROW_FLAG, F.col("seq_score") >= SEQ_FLAG
-    return both.agg(
+    return both.groupBy(*by).agg(
         F.count_if(r).alias("row_flags"), F.count_if(s).alias("seq_flags"),
         F.count_if(r & s).alias("both_fraud"), F.count_if(~r & ~s).alias("both_legit"),
         F.count_if(r != s).alias("disagree"))
