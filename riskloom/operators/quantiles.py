@@ -9,6 +9,11 @@ is read off. Every pass is a distributed scan with a tiny result, and the
 values of a bucket form a contiguous run in sorted order, so the answer is
 exact.
 
+Arrays with one value per feature are handled without making a row of every value
+(:func:`array_quantiles`): tasks count a few leading bits of each feature's values in small
+histograms that add up, and the next pass looks at the next bits of the values that
+share the wanted rank's bits so far. Five passes settle all 64 bits.
+
 Quantiles use the usual linear interpolation between the order statistics
 at ranks floor(p (n - 1)) and ceil(p (n - 1)) (0-based).
 """
@@ -16,10 +21,19 @@ at ranks floor(p (n - 1)) and ceil(p (n - 1)) (0-based).
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.session import ship_package
+
+DIGIT_BITS = 13
+SHIFTS = (52, 39, 26, 13, 0)  # the first pass takes sign and exponent
+_SIGN = np.uint64(1 << 63)
+
 
 def order_statistics(long_df: DataFrame, ranks: dict, buckets: int = 2048,
                      fetch_limit: int = 20000, max_rounds: int = 12) -> dict:
@@ -126,3 +140,72 @@ def column_quantiles(df: DataFrame, column: str, probs: list[float], **kw) -> di
         .where(F.col("v").isNotNull() & ~F.isnan(F.col("v")))
     q = exact_quantiles(long_df, probs, **kw)
     return {p: q[("_", p)] for p in probs if ("_", p) in q}
+
+
+def _sortable(values: np.ndarray) -> np.ndarray:
+    """Doubles as unsigned integers in the same order; both zeros are equal."""
+    bits = (values + 0.0).view(np.uint64)
+    return np.where(bits & _SIGN, ~bits, bits | _SIGN)
+
+
+def _double(key: int) -> float:
+    bits = np.uint64(key)
+    return float((bits ^ _SIGN if bits & _SIGN else ~bits).view(np.float64))
+
+
+def _count_digits(width: int, shift: int, wanted: list[tuple[int, int]]):
+    """Histograms of the digit at ``shift`` among values of a feature that start with a prefix."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((len(wanted), 1 << DIGIT_BITS), np.int64)
+        for batch in batches:
+            rows = batch.column(0).flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, width)
+            digits = {}
+            for slot, (feature, prefix) in enumerate(wanted):
+                if feature not in digits:
+                    own = rows[:, feature]
+                    digits[feature] = _sortable(own[~np.isnan(own)]) >> np.uint64(shift)
+                own = digits[feature]
+                own = own[own >> np.uint64(DIGIT_BITS) == np.uint64(prefix)] & np.uint64((1 << DIGIT_BITS) - 1)
+                counts[slot] += np.bincount(own.astype(np.int64), minlength=1 << DIGIT_BITS)
+        slot, digit = np.nonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(digit), pa.array(counts[slot, digit])], ["slot", "digit", "n"])
+    return run
+
+
+def array_quantiles(arrays: DataFrame, width: int, probs: list[float]) -> list[dict[float, float]]:
+    """Interpolated quantiles of each feature: one ``{p: value}`` per feature, empty without values.
+
+    The only column of ``arrays`` holds arrays of doubles whose positions repeat the
+    ``width`` features in order. Nulls and NaN are left out. ``arrays`` is read five times;
+    each time the driver gets at most 8,192 counts for each feature and wanted rank.
+    """
+    ship_package(arrays.sparkSession)
+
+    def histograms(shift: int, wanted: list[tuple[int, int]]) -> np.ndarray:
+        found = (arrays.mapInArrow(_count_digits(width, shift, wanted), "slot long, digit long, n long")
+                 .groupBy("slot", "digit").agg(F.sum("n").alias("n")).toPandas())
+        counts = np.zeros((len(wanted), 1 << DIGIT_BITS), np.int64)
+        counts[found["slot"].astype(int), found["digit"].astype(int)] = found["n"]
+        return counts.cumsum(axis=1)
+
+    wanted = [(feature, 0) for feature in range(width)]
+    totals = histograms(SHIFTS[0], wanted)
+    last = totals[:, -1] - 1
+    # Where each wanted rank lies: its bits so far, and its rank among the values that share them.
+    places = {(feature, rank): (0, rank) for feature in range(width) if last[feature] >= 0
+              for p in probs for rank in (math.floor(p * last[feature]), math.ceil(p * last[feature]))}
+    for shift in SHIFTS:
+        if shift != SHIFTS[0]:
+            wanted = sorted({(feature, prefix) for (feature, _), (prefix, _) in places.items()})
+            totals = histograms(shift, wanted)
+        slots = {key: slot for slot, key in enumerate(wanted)}
+        for (feature, rank), (prefix, left) in places.items():
+            total = totals[slots[feature, prefix]]
+            digit = int(np.searchsorted(total, left, side="right"))
+            places[feature, rank] = (prefix << DIGIT_BITS | digit, left - (int(total[digit - 1]) if digit else 0))
+
+    def quantile(feature: int, p: float) -> float:
+        at = p * last[feature]
+        low, high = (_double(places[feature, rank][0]) for rank in (math.floor(at), math.ceil(at)))
+        return low + (at - math.floor(at)) * (high - low)
+    return [{p: quantile(feature, p) for p in probs} if last[feature] >= 0 else {} for feature in range(width)]

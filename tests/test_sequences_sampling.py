@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.functions.hashing import seeded_hash
-from riskloom.operators.quantiles import exact_quantiles
+from riskloom.operators.quantiles import array_quantiles, exact_quantiles
 from riskloom.operators.ranking import hash_rank
 from riskloom.operators.scaling import fit_robust, fit_standard
 from riskloom.operators.sequences import last_windows, sliding_windows
@@ -93,3 +93,19 @@ def test_quota_rounding_is_half_up(spark):
     df = spark.createDataFrame([(10,), (3,), (7,)], "n long")
     got = [r.q for r in df.select(quota_half_up(F.col("n"), 0.15).alias("q")).collect()]
     assert got == [2, 0, 1]
+
+
+def test_array_quantiles_match_numpy(spark):
+    rng = np.random.default_rng(5)
+    data = np.stack([rng.normal(size=600) * 10.0 ** rng.integers(-30, 30, 600), rng.integers(-2, 3, 600) * 1.0,
+                     np.full(600, np.nan), np.where(rng.random(600) < 0.9, -0.0, rng.random(600)), rng.random(600)], axis=1)
+    data[::7, 4] = np.nan
+    rows = [([None if i % 2 and x != x else float(x) for x in data[i:i + 3].ravel()],) for i in range(0, 600, 3)]
+    table = spark.createDataFrame([*rows, (None,), ([],)], "v array<double>").repartition(5)
+    probs = [0.0, 0.25, 0.5, 0.77, 1.0]
+    found = array_quantiles(table, 5, probs)
+    for feature in (0, 1, 3, 4):
+        expected = np.nanquantile(data[:, feature], probs)
+        assert np.allclose([found[feature][p] for p in probs], expected, rtol=1e-12, atol=0)
+    assert found[2] == {}
+    assert array_quantiles(table.where("false"), 5, probs) == [{}] * 5
