@@ -31,6 +31,7 @@ from riskloom.llm.stored import in_arrow, read_text_table, stored
 MIN_COUNT = 100
 MAX_WORDS = 5
 REPORTED = 2000
+RANKED_PARTS = 64  # parts of a language that are ranked apart first
 TILE = 1024       # ids along a tile's side
 TILED = 8 * TILE  # ids that may fall into dense tiles
 MAP_BITS = 28     # the bit map of frequent phrases takes 32 MB
@@ -247,8 +248,14 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int = M
 
 
 def best_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each language's 2,000 strongest collocations of two to five words."""
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return (collocations(read_text_table(spark, data_dir, "documents"))
-            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= REPORTED)
-            .select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score"))
+    """Each language's 2,000 strongest collocations of two to five words.
+
+    Parts of a language are ranked first, so the last ranking reads a bounded number of rows.
+    """
+    strongest = [F.desc("score"), F.desc("a"), F.asc("phrase")]
+    part = F.pmod(F.xxhash64("phrase"), F.lit(RANKED_PARTS))
+    found = collocations(read_text_table(spark, data_dir, "documents")).withColumn("part", part)
+    for keys in (["lang", "part"], ["lang"]):
+        order = Window.partitionBy(*keys).orderBy(*strongest)
+        found = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= REPORTED)
+    return found.select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
