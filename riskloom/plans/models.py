@@ -172,6 +172,18 @@ def model_bundle_roundtrip(spark: SparkSession, data_dir: str,
 
 # ------------------------------------------------------------- window model
 
+def reached_metrics(scored: DataFrame, threshold: float) -> dict:
+    """What one model's scores and a threshold reach on labelled rows."""
+    best = M.confusion(scored, threshold).first()
+    counts = scored.agg(F.count(F.lit(1)).alias("n"),
+                        F.count_if(F.col("is_fraud") == 1).alias("p")).first()
+    return {"threshold": threshold, "test_rows": counts["n"],
+            "test_positives": counts["p"], "precision": best["precision"],
+            "recall": best["recall"], "f1": best["f1"],
+            "average_precision": M.average_precision(scored).first()["average_precision"],
+            "roc_auc": M.roc_auc(scored).first()["roc_auc"]}
+
+
 def train_window_bundle(spark: SparkSession, data_dir: str, version: str = "seq-v2",
                         out_dir: str | None = None, kind: str = "lstm") -> ModelBundle:
     """Fit the sequence scorer: thinned windows of training users, legitimate
@@ -205,7 +217,7 @@ def train_window_bundle(spark: SparkSession, data_dir: str, version: str = "seq-
     if kind == "lstm":
         ship_package(spark)
         cfg = LSTMConfig(features=WIDTH, steps=SEQUENCE_LENGTH, hidden=32, dense=16)
-        params, losses = fit_lstm(train, cfg)
+        params, losses = fit_lstm(train, cfg, group="user_id")
         model = LSTMModel(params, cfg)
     else:
         model = fit_window_model(train, reg=0.01)
@@ -217,14 +229,7 @@ def train_window_bundle(spark: SparkSession, data_dir: str, version: str = "seq-
     chosen = M.best_f1_threshold(scores_of("held out")).first()
     threshold = float(chosen["threshold"]) if chosen else 0.5
     scored = scores_of("test")
-    best = M.confusion(scored, threshold).first()
-    counts = scored.agg(F.count(F.lit(1)).alias("n"),
-                        F.count_if(F.col("is_fraud") == 1).alias("p")).first()
-    metrics = {"threshold": threshold, "test_rows": counts["n"],
-               "test_positives": counts["p"], "precision": best["precision"],
-               "recall": best["recall"], "f1": best["f1"],
-               "average_precision": M.average_precision(scored).first()["average_precision"],
-               "roc_auc": M.roc_auc(scored).first()["roc_auc"]}
+    metrics = reached_metrics(scored, threshold)
     meta = BundleMeta("sequence", list(BEHAV26), threshold, base, stats,
                       {"length": SEQUENCE_LENGTH, "kind": kind}, metrics, version)
     bundle = ModelBundle(meta, model)
