@@ -25,6 +25,10 @@ APART = "title script style nav aside form footer noscript template svg button s
 # Elements that may stand in the middle of a word or sentence.
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small "
                    "span strong sub sup time tt u var wbr".split())
+# Elements that hold blocks of any purpose, told by their class or id.
+CONTAINERS = frozenset("div section ul ol dl table".split())
+_NAMED = re.compile(r"""\s(?:class|id)\s*=\s*["']?\s*(?P<name>[\w-]+)""", re.I)
+_COMMENTS = re.compile(r"\w+\.(?:(?:user|reader)[-_]?)?comments?(?:[-_]?(?:list|section|area|thread))?")
 _PIECES = re.compile(
     r"<!--.*?(?:-->|\Z)"
     rf"|<(?P<apart>{APART.replace(' ', '|')})(?=[\s/>])(?:[^>]*>.*?</(?P=apart)\s*>|.*\Z)"
@@ -32,17 +36,43 @@ _PIECES = re.compile(
     r"|<[!?][^>]*(?:>|\Z)", re.I | re.S)
 
 
+def _kind(markup: str, tag: str) -> str:
+    """A container's tag with its first class or id, as ``div.advert``; other tags as they are."""
+    named = _NAMED.search(markup) if tag in CONTAINERS else None
+    return f"{tag}.{named['name'].lower()}" if named else tag
+
+
 def page_pieces(html: str) -> list[tuple[str, str]]:
-    """The page as ``(tag, text that follows it)``; elements set apart count as one tag."""
+    """The page as ``(tag, text that follows it)``; elements set apart count as one tag.
+
+    Containers are told apart by class, end tags included, as a page's adverts and parts of
+    its article may use the same tag. Blocks of reader comments are set apart.
+    """
     pieces, tag, at = [], "", 0
+    opened: dict[str, list[str]] = defaultdict(list)
+    comments, depth = "", 0  # the tag of a block of comments, and how many of it are open
     for found in _PIECES.finditer(html):
         name = (found["apart"] or found["tag"] or "").lower()
         text = html[at:found.start()]
+        at = found.end()
+        if comments:
+            depth += (name == comments) - (name == f"/{comments}")
+            if depth == 0:
+                comments = ""
+            continue
+        if name in CONTAINERS:
+            name = _kind(found[0], name)
+            opened[name.partition(".")[0]].append(name)
+        elif name[1:] in CONTAINERS and opened[name[1:]]:
+            name = f"/{opened[name[1:]].pop()}"
         if name or text:
             pieces.append((tag, text))
             tag = name
-        at = found.end()
-    return [*pieces, (tag, html[at:])]
+        kind = name.partition(".")[0]
+        if _COMMENTS.fullmatch(name) and re.compile(f"</{kind}", re.I).search(html, at):
+            opened[kind].pop()
+            comments, depth = kind, 1
+    return [*pieces, (tag, "" if comments else html[at:])]
 
 
 def best_region(pieces: list[tuple[str, str]], weights: dict[str, float]) -> tuple[int, int]:

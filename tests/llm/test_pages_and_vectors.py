@@ -35,6 +35,23 @@ def test_article_text_without_the_rest(spark):
     assert got[100] == got[101] == "" and got[102] == "a < b"
 
 
+def test_blocks_inside_an_article_stay_and_reader_comments_go():
+    advert = "<div class='ad'>Buy more of this today, it is a very good thing to own</div>"
+    page = "<body>{0}<article><h1>Title</h1><p>{1}</p>{2}<p>{1}</p></article>{0}<footer>About</footer></body>"
+    weights = main_text.learn_tag_weights([page.format(advert, "word " * n, "") for n in range(5, 60)])
+
+    def text(inner: str) -> str:
+        pieces = main_text.page_pieces(page.format(advert, "some words of the article " * 5, inner))
+        a, b = main_text.best_region(pieces, weights)
+        return main_text.region_text(pieces[a:b])
+    half = ("some words of the article " * 5).strip()
+    assert text("<div>a block</div>") == f"Title {half} a block {half}"
+    assert text("<div class='figure'><div>two</div> blocks</div>") == f"Title {half} two blocks {half}"
+    comments = "<div class='comments'><div>First!</div><div><p>I disagree</p></div></div>"
+    assert text(comments) == text("<section id=comment-list>Me too</section>") == f"Title {half} {half}"
+    assert main_text.page_pieces("a<div class=comments>never closed") == [("", "a"), ("div.comments", "never closed")]
+
+
 def test_near_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(0)
     base = rng.normal(size=(150, 32))
