@@ -128,7 +128,8 @@ def tune_sequence_model(spark: SparkSession, data_dir: str, trials: int = 30, k:
     model = _fit(train, ratio, drawn[best], epochs, seed)
     test = sliding_windows(rows.where("split = 'test'"), SEQUENCE_LENGTH, WIDTH)
     scored = materialize(_scored(model, test.withColumn("seq", scale_windows(F.col("seq"), stats))))
-    meta = BundleMeta("sequence", list(BEHAV26), threshold, 1, stats,
-                      {"length": SEQUENCE_LENGTH, "kind": "lstm", **drawn[best]}, reached_metrics(scored, threshold), "sequence-tuned")
+    params = {"length": SEQUENCE_LENGTH, "kind": "lstm", **drawn[best]}
+    meta = BundleMeta("sequence", list(BEHAV26), threshold, 1, stats, params,
+                      reached_metrics(scored, threshold), "sequence-tuned")
     save_bundle(spark, ModelBundle(meta, model), os.path.join(out_dir, "bundle"))
     return written(table, os.path.join(out_dir, "trials"))
