@@ -12,7 +12,7 @@ from riskloom.operators.sequences import sliding_windows
 from riskloom.plans.behaviour import behaviour_features
 from riskloom.sources.payments import clean_payments, clean_payments_from
 from riskloom.sources.tables import PAYMENTS_SCHEMA, read_table
-from riskloom.streaming.ingest import read_clean_table, start_ingest
+from riskloom.streaming.ingest import read_clean_table, start_ingest, stream_ingest_payments
 from riskloom.streaming.live import (
     _run_rejects, _run_to_folder, parsed_live_stream, user_history_stream,
 )
@@ -139,3 +139,10 @@ def test_late_and_repeated_requests_come_out_once_after_a_restart(spark, scratch
     rejects = spark.read.parquet(os.path.join(out, "rejects")).collect()
     assert sorted((r["request_id"], r["reason"]) for r in rejects) == [
         (3, "transaction without user_id"), (5, "unparseable JSON")]
+
+
+def test_a_table_may_be_a_folder_of_files(spark, data_root, scratch):
+    src = os.path.join(data_root, "sf0.001")
+    read_table(spark, src, "payments").repartition(3).write.parquet(os.path.join(scratch, "in", "payments.parquet"))
+    got = stream_ingest_payments(spark, os.path.join(scratch, "in"), os.path.join(scratch, "out")).toPandas()
+    assert mismatches(got, clean_payments(spark, src).toPandas(), ["transaction_id"]) == []
