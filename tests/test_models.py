@@ -67,3 +67,7 @@ def test_sequence_training_report(spark, data_root, scratch):
     for name in ("threshold", "precision", "recall", "f1", "average_precision"):
         value = getattr(row, name)
         assert value is None or 0.0 <= value <= 1.0
+
+
+def test_trees_do_not_store_a_node_per_row_and_level(spark):
+    assert not fit_row_model(toy(spark, 100), {"trees": 1, "depth": 2}).getCacheNodeIds()
