@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.session import scratch_path, ship_package
+from riskloom.session import ship_package, stored
 from riskloom.sources.tables import table_path
 
 SCHEMAS = {
@@ -15,32 +15,12 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
-_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the text or vector tables with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
-    """Write ``df`` below the shared checkpoint folder and read it back.
-
-    Later steps then start from files that every executor can read, so a lost
-    executor costs a re-read and expensive columns are computed once. The write's own
-    shuffle files are removed when it ends.
-    """
-    spark = df.sparkSession
-    path = scratch_path(spark, name)
-    before = spark.conf.get(_CLEANUP)
-    spark.conf.set(_CLEANUP, "true")
-    try:
-        df.write.options(**options).parquet(path)
-    finally:
-        spark.conf.set(_CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def in_arrow(df: DataFrame, function, schema: str) -> DataFrame:
     """``mapInArrow`` with this package made importable on the executors."""
     ship_package(df.sparkSession)
