@@ -124,3 +124,9 @@ def test_a_busy_day_is_cut_by_rows(spark):
     sizes = rows.withColumn("_t", epoch_seconds("timestamp")).transform(lambda r: _second_totals(r, spec)).groupBy("_c").count()
     assert max(r["count"] for r in sizes.collect()) == 150
     assert collect(with_history(rows, spec), ["count_1h", "past_mean"]) == [(i, 1.0) for i in range(2000)]
+
+
+def test_tasks_follow_the_number_of_rows(spark):
+    rows = frame(spark, [(f"t{i:03d}", f"u{i % 50}", at(i), 1.0, "D", "X", 0) for i in range(400)])
+    for hot_rows in (5, 100):
+        assert with_history(rows, HistorySpec(task_rows=4, hot_rows=hot_rows)).rdd.getNumPartitions() == 100
