@@ -22,10 +22,8 @@ WIDTH = len(BEHAV26)
 
 def split_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """BEHAV26 features of clean payments with the stratified split attached."""
-    clean = clean_payments(spark, data_dir)
-    feats = behaviour_features(clean).select("transaction_id", "is_fraud", "features")
-    split = stratified_split_of(clean).select("transaction_id", "split")
-    return materialize(feats.join(split, "transaction_id"))
+    feats = behaviour_features(clean_payments(spark, data_dir)).select("transaction_id", "is_fraud", "features")
+    return materialize(stratified_split_of(feats))
 
 
 def standard_scale(spark: SparkSession, data_dir: str, stats_dir: str | None = None) -> DataFrame:

@@ -13,7 +13,8 @@ from riskloom.operators.quantiles import array_quantiles, exact_quantiles
 from riskloom.operators.ranking import hash_rank
 from riskloom.operators.scaling import fit_robust, fit_standard
 from riskloom.operators.sequences import last_windows, sliding_windows
-from riskloom.plans.sequences import thin_windows
+from riskloom.plans.sampling import split_by_hash
+from riskloom.plans.sequences import downsample, thin_windows
 
 ROWS = "user_id string, transaction_id string, transaction_frequency long, user_rows long, " \
        "features array<double>, is_fraud int"
@@ -109,3 +110,32 @@ def test_array_quantiles_match_numpy(spark):
         assert np.allclose([found[feature][p] for p in probs], expected, rtol=1e-12, atol=0)
     assert found[2] == {}
     assert array_quantiles(table.where("false"), 5, probs) == [{}] * 5
+
+
+def optimized_plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_windows_read_their_rows_once(spark):
+    assert "Union" not in optimized_plan(sliding_windows(user_rows(spark, 30), 15, 2))
+
+
+def test_capped_windows_are_those_first_in_hash_order_and_stay_where_they_are(spark):
+    df = user_rows(spark, 40, fraud_at=(3, 9))
+    place = {r.transaction_id: (r.h, r.transaction_id) for r in
+             df.where("is_fraud = 0").select("transaction_id", seeded_hash(42, "transaction_id").alias("h")).collect()}
+    kept = downsample(df, key="transaction_id")
+    assert {r.transaction_id for r in kept.collect()} == {"u-003", "u-009", *sorted(place, key=place.get)[:6]}
+    assert "Window" not in optimized_plan(kept)
+    assert downsample(df, 0.1, key="transaction_id").count() == 2
+
+
+def test_a_split_ranks_keys_only(spark):
+    split = split_by_hash(user_rows(spark, 40, fraud_at=(3, 9, 11)), "transaction_id", "is_fraud")
+    sizes = {(r.is_fraud, r.split): r["count"] for r in split.groupBy("is_fraud", "split").count().collect()}
+    assert sizes == {(0, "test"): 7, (0, "train"): 30, (1, "test"): 1, (1, "train"): 2}
+    ranked = next(line for line in optimized_plan(split).splitlines() if "Window [row_number" in line)
+    assert "features" not in ranked
+    moved = [line for line in split._jdf.queryExecution().executedPlan().toString().splitlines()
+             if "Exchange hashpartitioning" in line]
+    assert len([line for line in moved if "transaction_id" in line]) == 0
