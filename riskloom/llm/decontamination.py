@@ -50,7 +50,8 @@ class ItemIndex:
                 order = np.argsort(keys)
                 mask = np.zeros(1 << _MASK_BITS, bool)
                 mask[keys >> np.uint64(64 - _MASK_BITS)] = True
-                tables.append((keys[order], own[order], mask))
+                # A bit a place: there are many masks, and every task holds them all.
+                tables.append((keys[order], own[order], np.packbits(mask, bitorder="little")))
             self.tables[1 << int(size_class)] = tables
 
     def candidates(self, hashes: np.ndarray, ends: np.ndarray) -> set[tuple[int, int]]:
@@ -69,7 +70,8 @@ class ItemIndex:
                 low = np.minimum.reduceat(hashes * factor, starts)
                 pair = low.copy()
                 pair[follows] = np.minimum(low[follows], low[follows + 1])
-                hit = np.flatnonzero(mask[pair >> np.uint64(64 - _MASK_BITS)])
+                place = pair >> np.uint64(64 - _MASK_BITS)
+                hit = np.flatnonzero(mask[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1)
                 left = np.searchsorted(keys, pair[hit], "left")
                 right = np.searchsorted(keys, pair[hit], "right")
                 for at, a, b in zip(hit, left, right):

@@ -87,6 +87,12 @@ def test_leaked_items_are_found_inside_long_documents(spark, odd_docs):
     assert got == {(11, 1), (9, 5), (10, 5), (1, 6), (2, 6), (3, 6), (None, 6)}
 
 
+def test_leak_index_takes_a_bit_for_each_place():
+    index = decontamination.ItemIndex([(i, " ".join(f"w{i}x{j}" for j in range(8 << i))) for i in range(3)])
+    assert len(index.tables) == 3
+    assert sum(mask.nbytes for tables in index.tables.values() for *_, mask in tables) < 100e6
+
+
 def test_leaking_rows_go_whatever_their_id(spark):
     item, clean = " ".join(words(40, 30)), " ".join(words(41, 30))
     docs = spark.createDataFrame([(None, item), (None, clean), (1, item), (1, clean), (2, None)], "doc_id long, text string")
