@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
@@ -50,3 +51,12 @@ def test_one_class_and_labels_that_are_none(spark):
         fit_row_model(df.withColumn("is_fraud", F.lit(2)), {"trees": 1, "depth": 1})
     with pytest.raises(ValueError, match="no rows"):
         fit_row_model(df.limit(0), {"trees": 1, "depth": 1})
+
+
+def test_edges_are_as_wide_as_codes():
+    """Otherwise every comparison of codes with an edge first widens all codes, which takes most of its time."""
+    tree = boosting.Tree(1, 0.1)
+    tree.feature[0], tree.edge[0] = 0, 30
+    codes = np.array([[30, 31, 0]], np.uint8)
+    assert (codes > tree.edge[0]).tolist() == [[False, True, False]] and tree.places(codes, 1).tolist() == [0, 1, 0]
+    assert np.result_type(codes, tree.edge[0]) == np.uint8
