@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from riskloom.operators.models import BundleMeta, ModelBundle, fit_row_model, lo
 from riskloom.operators.scaling import load_scaler
 from riskloom.plans import behaviour, decisions, ingest, ledger, metrics, network, sampling, training
 from riskloom.plans.models import threshold_tuning_job
+from riskloom.session import written
 from tests.helpers import mismatches
 
 
@@ -81,3 +83,16 @@ def test_a_tuned_threshold_becomes_the_threshold_of_the_saved_model(spark, folde
     save_bundle(spark, ModelBundle(BundleMeta("row", ["a", "b"], 0.99, version="row-v3"), model), path)
     tuned = threshold_tuning_job(spark, folder, "row-v3", os.path.join(scratch, "record"), path).first()
     assert load_bundle(spark, path).meta.threshold == tuned["balanced"]
+
+
+def test_a_written_table_leaves_no_shuffle_files(spark, scratch):
+    def shuffled():
+        found = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        names = {found.apply(i).getName() for i in range(found.size())}
+        return {name for name in names if name.startswith("shuffle_")}
+    before = shuffled()
+    written(spark.range(100).repartition(3), os.path.join(scratch, "table"))
+    end = time.monotonic() + 10  # files are removed in the background
+    while shuffled() - before and time.monotonic() < end:
+        time.sleep(0.1)
+    assert shuffled() <= before
