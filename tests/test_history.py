@@ -10,6 +10,7 @@ import datetime as dt
 
 import pytest
 
+from riskloom.operators import history
 from riskloom.operators.history import HistorySpec, with_history
 
 SCHEMA = ("transaction_id string, user_id string, timestamp timestamp_ntz, amount double, "
@@ -130,3 +131,15 @@ def test_tasks_follow_the_number_of_rows(spark):
     rows = frame(spark, [(f"t{i:03d}", f"u{i % 50}", at(i), 1.0, "D", "X", 0) for i in range(400)])
     for hot_rows in (5, 100):
         assert with_history(rows, HistorySpec(task_rows=4, hot_rows=hot_rows)).rdd.getNumPartitions() == 100
+
+
+def test_tasks_for_busy_users_follow_the_number_of_rows(spark, monkeypatch):
+    rows = frame(spark, [(f"t{i:03d}", f"u{i % 4}", at(i), 1.0, "D", "X", 0) for i in range(400)])
+    partitions, store = [], history.materialize
+
+    def watched(df):
+        partitions.append(df.rdd.getNumPartitions())
+        return store(df)
+    monkeypatch.setattr(history, "materialize", watched)
+    with_history(rows, HistorySpec(task_rows=40, hot_rows=5))
+    assert partitions[-1] == 40  # four entries a row on the time line
