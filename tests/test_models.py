@@ -71,3 +71,14 @@ def test_sequence_training_report(spark, data_root, scratch):
 
 def test_trees_do_not_store_a_node_per_row_and_level(spark):
     assert not fit_row_model(toy(spark, 100), {"trees": 1, "depth": 2}).getCacheNodeIds()
+
+
+def test_a_model_is_trained_on_the_features_that_it_then_scores(spark, data_root, scratch, monkeypatch):
+    from riskloom.plans import models
+    derived, derive = [], models.behaviour_features
+    monkeypatch.setattr(models, "behaviour_features", lambda *args: derived.append(args) or derive(*args))
+    monkeypatch.setattr(models, "_params_from_registry", lambda row: {"trees": 2})
+    folder = f"{data_root}/sf0.001"
+    scored = models.row_model_scoring(spark, folder, bundle_dir=f"{scratch}/bundle")
+    assert len(derived) == 1
+    assert scored.count() == models.clean_payments(spark, folder).count()
